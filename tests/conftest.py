@@ -11,6 +11,7 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 SF = os.path.join(DATA_DIR, "sf0.01")
 SMALL = os.path.join(DATA_DIR, "sf0.001")
 ODD = os.path.join(DATA_DIR, "odd")
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 @pytest.fixture(scope="session")
@@ -43,7 +44,7 @@ def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
             raise AssertionError("naive timestamp in comparison")
-        return ("ts", round(v.timestamp(), 6))
+        return ("ts", (v - EPOCH) // dt.timedelta(microseconds=1))
     if isinstance(v, float):
         return v
     return v

@@ -30,7 +30,7 @@ def _col(c) -> Column:
 def floor_div(c, n: int) -> Column:
     """Exact integer floor division of a bigint column by a positive constant."""
     c = _col(c)
-    return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("long")
+    return F.call_function("div", c - F.pmod(c, F.lit(n)), F.lit(n)).cast("long")
 
 
 def ns_to_timestamp(ns) -> Column:
@@ -63,7 +63,7 @@ def market_date_of_ns(ns) -> Column:
 def market_minute_of_day(ts) -> Column:
     """Minutes after New York midnight of an instant (0 to 1439)."""
     local = market_wall_micros(ts)
-    return (F.pmod(local, F.lit(US_PER_DAY)) / F.lit(60_000_000)).cast("int")
+    return floor_div(F.pmod(local, F.lit(US_PER_DAY)), 60_000_000).cast("int")
 
 
 def market_midnight(date) -> Column:
@@ -81,7 +81,7 @@ def file_day(file_name) -> Column:
     """Date in the first ten characters of a delivered file name, null when invalid."""
     head = F.substring(_col(file_name), 1, 10)
     return F.when(
-        head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, F.lit("yyyy-MM-dd"))
+        head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd")
     )
 
 

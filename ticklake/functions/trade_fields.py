@@ -44,7 +44,7 @@ def parse_conditions(raw) -> Column:
     """Condition codes of a well-formed list as array<smallint>; null and empty give []."""
     raw = _col(raw)
     inner = F.regexp_replace(raw, r"[\[\]\s]", "")
-    parsed = F.transform(F.split(inner, ","), lambda x: x.cast("smallint"))
+    parsed = F.transform(F.split(inner, ","), lambda x: x.try_cast("smallint"))
     empty = F.array().cast("array<smallint>")
     return F.when(raw.isNull() | (inner == ""), empty).otherwise(parsed)
 
