@@ -2,7 +2,8 @@ import math
 
 import pytest
 
-from conftest import ODD, SF, assert_same_rows, duck, duck_rows, spark_rows
+from conftest import ODD, SF
+from helpers import assert_same_rows, duck, duck_rows, spark_rows
 from ticklake.plans import approx_queries as aq
 from ticklake.plans import file_queries as fq
 from ticklake.plans.sql_common import ELIGIBLE_PREFIX, NONTEST_PREFIX

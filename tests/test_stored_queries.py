@@ -1,6 +1,7 @@
 import pytest
 
-from conftest import SF, assert_same_rows, duck, duck_rows, spark_rows
+from conftest import SF
+from helpers import assert_same_rows, duck, duck_rows, spark_rows
 from ticklake.plans import stored_queries as sq
 
 TABLES = ["trade_prints", "symbol_rules", "ticker_details"]

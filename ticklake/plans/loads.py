@@ -67,13 +67,21 @@ def load_trades(
     batches = pending_batches(store, raw, TRADES, force)
     if not batches:
         return []
-    rows = raw.where(F.col("file_name").isin(batches)).withColumn("reason", tf.invalid_reason())
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = raw.where(F.col("file_name").isin(batches)).withColumn("batch", F.col("file_name"))
+    store_batch_rows(store, rows, rules, batches, levels)
+    done = raw.sparkSession.createDataFrame([(b,) for b in batches], "batch string").withColumn("day", clock.file_day("batch"))
+    store.log_loaded(TRADES, done)
+    return batches
+
+
+def store_batch_rows(store: Store, rows: DataFrame, rules: SymbolRules, batches: list[str], levels: list[str]) -> None:
+    """Quarantine, bar state and trades for raw rows that carry a ``batch`` column naming their batch."""
+    rows = rows.withColumn("reason", tf.invalid_reason()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_quarantine(store, rows.where(F.col("reason").isNotNull()))
         valid = rows.where(F.col("reason").isNull())
-        stored = trades.drop_test_symbols(trades.normalize(valid, ("file_name",)), rules)
-        stored = stored.withColumnRenamed("file_name", "batch").persist(StorageLevel.MEMORY_AND_DISK)
+        stored = trades.drop_test_symbols(trades.normalize(valid, ("batch",)), rules)
+        stored = stored.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if levels:
                 refresh_bars(store, trades.eligible(stored), batches, levels)
@@ -82,16 +90,12 @@ def load_trades(
             stored.unpersist()
     finally:
         rows.unpersist()
-    done = raw.sparkSession.createDataFrame([(b,) for b in batches], "batch string").withColumn("day", clock.file_day("batch"))
-    store.log_loaded(TRADES, done)
-    return batches
 
 
 def write_quarantine(store: Store, rejected: DataFrame) -> None:
     """Stores rejected raw rows with their reason, replacing each batch's earlier rejects."""
     (
-        rejected.withColumn("batch", F.col("file_name"))
-        .write.mode("overwrite")
+        rejected.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")
         .parquet(store.quarantine_path(TRADES))

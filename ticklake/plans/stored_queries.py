@@ -229,6 +229,11 @@ SELECT sequence_number AS seqnum, tape,
 FROM nontest"""
 
 
+# The trades table reduced to the columns a restarted or streamed load is compared on.
+INGEST_TRADE_FILES_COLUMNS_SQL = f"""
+SELECT ticker, ts_ns, seqnum, price, size, trade_date FROM ({INGEST_TRADE_FILES_SQL})"""
+
+
 TICKER_COLUMNS_OUT = ["ts", "ticker", "active", "name", "list_date", "description", "sic_code", "total_employees", "share_class_shares_outstanding"]
 
 
