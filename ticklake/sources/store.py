@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType, TimestampType
@@ -85,6 +86,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._state_paths: dict[str, str] = {}
 
     # ------------------------------------------------------------ paths
 
@@ -108,20 +110,24 @@ class Store:
 
     def state_path(self, level: str) -> str:
         """Folder currently holding a level's state."""
-        pointer = self._pointer_path(level)
-        if self._exists(pointer):
-            rows = self.spark.read.parquet(pointer).orderBy(F.col("written_at").desc()).limit(1).collect()
-            if rows:
-                return rows[0]["path"]
-        return f"{self.root}/state/{level}"
-
-    def _exists(self, path: str) -> bool:
+        if level not in self._state_paths:
+            path = f"{self.root}/state/{level}"
+            pointer = self._read_or_none(lambda: self.spark.read.parquet(self._pointer_path(level)))
+            if pointer is not None:
+                rows = pointer.orderBy(F.col("written_at").desc()).limit(1).collect()
+                if rows:
+                    path = rows[0]["path"]
+            self._state_paths[level] = path
+        return self._state_paths[level]
+
+    @staticmethod
+    def _read_or_none(read):
+        """The DataFrame ``read()`` returns, or None when its folder does not exist yet."""
         try:
-            self.spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-            return True
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return False
+            return read()
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return None
             raise
 
     # ------------------------------------------------------------ trades
@@ -133,9 +139,8 @@ class Store:
 
     def read_trades(self) -> DataFrame:
         schema = StructType(list(TRADE_SCHEMA.fields) + [StructField("batch", StringType())])
-        if not self._exists(self.trades_path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.trades_path)
+        df = self._read_or_none(lambda: self.spark.read.schema(schema).parquet(self.trades_path))
+        return df if df is not None else self.spark.createDataFrame([], schema)
 
     # ------------------------------------------------------------ tickers
 
@@ -149,9 +154,8 @@ class Store:
         schema = StructType(
             [StructField("ts", DateType())] + list(RAW_TICKER_SCHEMA.fields) + [StructField("year", IntegerType())]
         )
-        if not self._exists(self.tickers_path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.tickers_path)
+        df = self._read_or_none(lambda: self.spark.read.schema(schema).parquet(self.tickers_path))
+        return df if df is not None else self.spark.createDataFrame([], schema)
 
     # ------------------------------------------------------------ bar state
 
@@ -182,9 +186,9 @@ class Store:
         lv = bars.level(level)
         schema = self._state_schema(lv)
         path = self.state_path(level)
-        if not self._exists(path):
+        df = self._read_or_none(lambda: self.spark.read.schema(schema).parquet(path))
+        if df is None:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(path)
         if batches is not None:
             df = df.where(F.col("batch").isin(list(batches)))
         return df
@@ -208,15 +212,16 @@ class Store:
         _write_partitioned(df.select(*cols, "batch"), target, partition_cols, ["ticker", "ts"])
         pointer = self.spark.createDataFrame([(target,)], "path string").withColumn("written_at", F.current_timestamp())
         pointer.write.mode("append").parquet(self._pointer_path(level))
+        self._state_paths[level] = target
         return target
 
     # ------------------------------------------------------------ load log
 
     def loaded_days(self, table: str) -> DataFrame:
         """Days of ``table`` whose load finished."""
-        if not self._exists(self.log_path):
+        log = self._read_or_none(lambda: self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path))
+        if log is None:
             return self.spark.createDataFrame([], "day date")
-        log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         return log.where(F.col("table_name") == table).select(F.col("partition_day").alias("day")).distinct()
 
     def log_loaded(self, table: str, days: DataFrame) -> None:
