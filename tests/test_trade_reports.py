@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import SF
+from conftest import ODD, SF
 from helpers import assert_same_rows, duck, duck_rows, spark_rows
 from ticklake.plans import trade_queries as tq
 
@@ -32,13 +32,14 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def con():
-    return duck(SF, TABLES)
+@pytest.fixture(scope="module", params=[SF, ODD], ids=["sf0.01", "odd"])
+def root(request):
+    return request.param
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_report_matches_sql(spark, con, name):
+def test_report_matches_sql(spark, root, name):
+    con = duck(root, TABLES)
     expected = duck_rows(con, getattr(tq, name.upper() + "_SQL"))
-    actual = spark_rows(getattr(tq, name)(spark, SF))
+    actual = spark_rows(getattr(tq, name)(spark, root))
     assert_same_rows(actual, expected)

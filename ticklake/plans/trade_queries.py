@@ -484,16 +484,22 @@ def trade_price_jumps(spark: SparkSession, root: str, threshold: float = 0.1) ->
     minute, and the first trade of a minute takes the last trade of the
     ticker's previous active minute that day, found by a window over
     one-row-per-minute summaries (at most 1440 rows per ticker and day).
+    One hash distribution by (ticker, day, minute) serves the
+    de-duplication, the in-minute window and the minute summaries.
     """
-    stored = _eligible(spark, root).select("ticker", "trade_date", "ts_ns", "seqnum", "price").distinct()
-    keyed = stored.withColumn("minute", clock.floor_div("ts_ns", 60 * clock.NS_PER_SECOND)).withColumn(
-        "k", bars.order_key()
+    minute = clock.floor_div("ts_ns", 60 * clock.NS_PER_SECOND)
+    trades_ = (
+        _eligible(spark, root)
+        .select("ticker", "trade_date", "ts_ns", "seqnum", "price", minute.alias("minute"))
+        .repartition("ticker", "trade_date", "minute")
+        .dropDuplicates(["ticker", "trade_date", "minute", "ts_ns", "seqnum", "price"])
+        .withColumn("k", bars.order_key())
     )
     in_minute = Window.partitionBy("ticker", "trade_date", "minute").orderBy("k")
-    local = keyed.withColumn("prev_price", F.lag("price").over(in_minute)).withColumn(
+    local = trades_.withColumn("prev_price", F.lag("price").over(in_minute)).withColumn(
         "first_in_minute", F.row_number().over(in_minute) == 1
     )
-    minute_close = keyed.groupBy("ticker", "trade_date", "minute").agg(F.max_by("price", "k").alias("last_price"))
+    minute_close = trades_.groupBy("ticker", "trade_date", "minute").agg(F.max_by("price", "k").alias("last_price"))
     by_minute = Window.partitionBy("ticker", "trade_date").orderBy("minute")
     carried = minute_close.select(
         "ticker", "trade_date", "minute", F.lag("last_price").over(by_minute).alias("carried_price")
