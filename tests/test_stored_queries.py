@@ -33,3 +33,16 @@ def test_stored_query_matches_sql(spark, con, name):
     expected = duck_rows(con, getattr(sq, name.upper() + "_SQL"))
     actual = spark_rows(getattr(sq, name)(spark, SF))
     assert_same_rows(actual, expected)
+
+
+def test_chunked_load_equals_direct_bars(spark, con):
+    from ticklake.plans import catalog, loads
+
+    store = sq.new_store(spark, "chunked")
+    raw = catalog.trade_prints(spark, SF)
+    rules = catalog.symbol_rules(spark, SF)
+    loaded = loads.load_trades(store, raw, rules, levels=["1d"], files_per_job=120)
+    assert loaded == sorted(loaded)
+    assert loads.load_trades(store, raw, rules, levels=["1d"]) == []
+    expected = duck_rows(con, sq.REFRESH_BARS_INCREMENTAL_SQL)
+    assert_same_rows(spark_rows(store.read_bars("1d")), expected)

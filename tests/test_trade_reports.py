@@ -29,6 +29,7 @@ CASES = [
     "intraday_volume_profile",
     "daily_returns",
     "bar_level_totals",
+    "quarantine_report",
 ]
 
 
@@ -43,3 +44,7 @@ def test_report_matches_sql(spark, root, name):
     expected = duck_rows(con, getattr(tq, name.upper() + "_SQL"))
     actual = spark_rows(getattr(tq, name)(spark, root))
     assert_same_rows(actual, expected)
+
+
+def test_bars_keep_their_invariants(spark, root):
+    assert tq.bar_invariant_violations(spark, root).count() == 0

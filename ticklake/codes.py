@@ -35,3 +35,27 @@ MARKET_TZ = "America/New_York"
 # Regular session in New York wall-clock minutes after midnight.
 REGULAR_OPEN_MINUTE = 9 * 60 + 30
 REGULAR_CLOSE_MINUTE = 16 * 60
+
+# Published exchange test-symbol rules used when no rule table is given:
+# (pattern, after_day, before_day), bounds exclusive and None when open.
+DEFAULT_TEST_SYMBOL_RULES = [
+    ("CBO", "2010-01-01", None),
+    ("CBX", None, None),
+    ("IBO", None, None),
+    ("IGZ", None, None),
+    ("ZBZX", None, None),
+    ("ZEXIT", None, None),
+    ("ZIEXT", None, None),
+    ("ZVV", None, None),
+    ("ZXIET", None, None),
+    ("Z[A-Z]ZZT", None, None),
+    ("ZVZZC", None, None),
+    ("ZWZZT", None, None),
+    ("ZXZZT", None, None),
+    ("[A-Z][A-Z]ZST", None, None),
+    ("ZTST", None, None),
+    ("ZZK", None, None),
+    ("ZZV", None, None),
+    ("ZZZ", None, "2023-01-01"),
+    (".*TEST.*", None, None),
+]

@@ -68,6 +68,16 @@ class SymbolRules:
             anchored,
         )
 
+    @classmethod
+    def default(cls, anchored: bool = False) -> "SymbolRules":
+        """The published exchange test-symbol rules."""
+        from ticklake.codes import DEFAULT_TEST_SYMBOL_RULES
+
+        def day(text):
+            return _dt.date.fromisoformat(text) if text else None
+
+        return cls([SymbolRule(r, day(a), day(b)) for r, a, b in DEFAULT_TEST_SYMBOL_RULES], anchored)
+
     def with_anchoring(self, anchored: bool) -> "SymbolRules":
         return SymbolRules(self.rules, anchored)
 

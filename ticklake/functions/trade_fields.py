@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from ticklake.codes import EXCLUDED_CONDITIONS, MAX_UINT64, PARTICIPANT_CODES, TAPE_CODES
 
-# A bracketed comma list of unsigned integers, spaces allowed around each item.
-_CONDITION_LIST = r"^\[\s*([0-9]+\s*(,\s*[0-9]+\s*)*)?\]$"
+# One condition code: an integer from 0 to 255, leading zeros allowed.
+_CODE = r"0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+# A bracketed comma list of codes, spaces allowed around each item.
+_CONDITION_LIST = rf"^\[\s*({_CODE}\s*(,\s*{_CODE}\s*)*)?\]$"
+# An excluded code as an item of a well-formed list.
+_EXCLUDED_ITEM = r"[\[,]\s*0*(" + "|".join(str(c) for c in EXCLUDED_CONDITIONS) + r")\s*[,\]]"
 
 
 def _col(c) -> Column:
@@ -35,9 +39,16 @@ def trade_id(raw_id) -> Column:
 def conditions_well_formed(raw) -> Column:
     """True when a raw condition list is null, empty, or a bracketed list of codes 0-255."""
     raw = _col(raw)
-    items = F.split(F.regexp_replace(raw, r"[\[\]\s]", ""), ",")
-    in_range = F.forall(items, lambda x: (x == "") | F.coalesce(x.try_cast("long") <= 255, F.lit(False)))
-    return raw.isNull() | (raw == "") | (raw.rlike(_CONDITION_LIST) & in_range)
+    return raw.isNull() | (raw == "") | raw.rlike(_CONDITION_LIST)
+
+
+def raw_has_excluded_condition(raw) -> Column:
+    """True when a well-formed raw condition list holds a code that keeps the trade out of bars.
+
+    Matches the list text directly, which is exact for well-formed lists and
+    avoids building an array per row.
+    """
+    return F.coalesce(_col(raw).rlike(_EXCLUDED_ITEM), F.lit(False))
 
 
 def parse_conditions(raw) -> Column:

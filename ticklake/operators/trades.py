@@ -71,9 +71,22 @@ def stored_trades(raw: DataFrame, rules: SymbolRules, keep: tuple[str, ...] = ()
     return drop_test_symbols(normalize(valid_rows(raw), keep), rules)
 
 
+def raw_eligible(raw: DataFrame) -> DataFrame:
+    """Valid raw rows that count for bars, judged on the raw columns before any conversion."""
+    return valid_rows(raw).where(
+        (F.coalesce(F.col("correction"), F.lit(0)) == 0)
+        & (F.col("price") != 0)
+        & ~tf.raw_has_excluded_condition("conditions")
+    )
+
+
 def eligible_trades(raw: DataFrame, rules: SymbolRules, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Trades that feed bars, in the stored schema."""
-    return eligible(stored_trades(raw, rules, keep))
+    """Trades that feed bars, in the stored schema.
+
+    Eligibility is decided on the raw rows, so bars never parse condition
+    lists; the result equals ``eligible(stored_trades(raw, rules))``.
+    """
+    return drop_test_symbols(normalize(raw_eligible(raw), keep), rules)
 
 
 def raw_columns(df: DataFrame) -> DataFrame:

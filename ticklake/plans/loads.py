@@ -60,17 +60,24 @@ def load_trades(
     levels: list[str] | None = None,
     force: list[str] | None = None,
     batch_column: str = "file_name",
+    files_per_job: int | None = None,
 ) -> list[str]:
-    """Loads pending raw trade rows into trades, quarantine and bar state; returns the loaded batches."""
+    """Loads pending raw trade rows into trades, quarantine and bar state; returns the loaded batches.
+
+    ``files_per_job`` bounds how many delivered files one pass handles, so a
+    backfill of years of files runs as a sequence of bounded jobs, each
+    logged as done before the next starts.
+    """
     levels = bars.LEVEL_NAMES if levels is None else list(levels)
     raw = raw.withColumnRenamed(batch_column, "file_name") if batch_column != "file_name" else raw
     batches = pending_batches(store, raw, TRADES, force)
-    if not batches:
-        return []
-    rows = raw.where(F.col("file_name").isin(batches)).withColumn("batch", F.col("file_name"))
-    store_batch_rows(store, rows, rules, batches, levels)
-    done = raw.sparkSession.createDataFrame([(b,) for b in batches], "batch string").withColumn("day", clock.file_day("batch"))
-    store.log_loaded(TRADES, done)
+    step = files_per_job or max(1, len(batches))
+    for start in range(0, len(batches), step):
+        chunk = batches[start : start + step]
+        rows = raw.where(F.col("file_name").isin(chunk)).withColumn("batch", F.col("file_name"))
+        store_batch_rows(store, rows, rules, chunk, levels)
+        done = raw.sparkSession.createDataFrame([(b,) for b in chunk], "batch string").withColumn("day", clock.file_day("batch"))
+        store.log_loaded(TRADES, done)
     return batches
 
 

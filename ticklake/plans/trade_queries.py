@@ -650,3 +650,53 @@ t AS (SELECT ticker, CAST(year(trade_date) AS INTEGER) AS year, CAST(sum(shares)
         CAST(sum(CAST(price AS DECIMAL(18,6)) * shares) AS DOUBLE) AS liquidity, count(*) AS count
       FROM eligible GROUP BY ALL)
 SELECT r.resolution, t.* FROM t CROSS JOIN (VALUES ('1s'), ('1m'), ('30m'), ('1d'), ('1mo'), ('1y')) r(resolution)"""
+
+
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected raw rows per delivered file and reason: the summary a load reports for its quarantine."""
+    return quarantine_counts(trades.invalid_rows(_raw(spark, root)))
+
+
+QUARANTINE_REPORT_SQL = f"""
+SELECT file_name, reason, count(*) AS rows FROM ({QUARANTINE_INVALID_TRADE_ROWS_SQL}) GROUP BY ALL"""
+
+
+def bar_invariant_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Bars of any level that break a bar invariant; an empty result is the expected outcome.
+
+    Invariants: low <= open, close <= high; count >= 1; volume >= 0; VWAP,
+    when set, between low and high.  The levels are built as a cascade, so
+    the check also covers every roll-up.
+    """
+    state = bars.state_from_trades(_eligible(spark, root), bars.LEVELS[0])
+    parts = []
+    child = bars.LEVELS[0]
+    for lv in bars.LEVELS:
+        if lv is not child:
+            state = bars.rollup(state, child, lv)
+            child = lv
+        finished = bars.finish(state)
+        checks = [
+            ("open_outside_range", (F.col("open") < F.col("low")) | (F.col("open") > F.col("high"))),
+            ("close_outside_range", (F.col("close") < F.col("low")) | (F.col("close") > F.col("high"))),
+            ("empty_bar", F.col("count") < 1),
+            ("negative_volume", F.col("volume") < 0),
+            (
+                "vwap_outside_range",
+                F.col("vwap").isNotNull()
+                & ((F.col("vwap") < F.col("low") - 1e-9 * F.abs(F.col("low"))) | (F.col("vwap") > F.col("high") + 1e-9 * F.abs(F.col("high")))),
+            ),
+        ]
+        failed = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks]), lambda x: x.isNotNull())
+        parts.append(
+            finished.select(
+                F.lit(lv.name).alias("resolution"),
+                "ticker",
+                bars.ts_as_instant(lv, "ts").alias("ts"),
+                F.explode(failed).alias("violation"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
