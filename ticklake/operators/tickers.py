@@ -41,10 +41,13 @@ def latest_snapshot(details: DataFrame, fields=("active", "name", "primary_excha
 def detail_changes(details: DataFrame, fields=TRACKED_FIELDS) -> DataFrame:
     """Field changes between consecutive snapshot days of each ticker.
 
-    Exact repeats count once.  Each window partition holds one ticker's
-    snapshots, a few per month, so its size is bounded by the calendar.
+    Exact repeats count once.  A day holding different rows of one ticker is
+    reduced to the greatest of them, so the comparison stays between
+    consecutive days and the result is deterministic.  Each window partition
+    holds one ticker's snapshot days, bounded by the calendar.
     """
-    snaps = details.select("ticker", "day", *fields).distinct()
+    one_per_day = details.groupBy("ticker", "day").agg(F.max(F.struct(*fields)).alias("v"))
+    snaps = one_per_day.select("ticker", "day", *[F.col(f"v.{f}").alias(f) for f in fields])
     w = Window.partitionBy("ticker").orderBy("day")
     prev = snaps.select(
         "ticker", "day", *fields, *[F.lag(f).over(w).alias(f"prev_{f}") for f in fields], F.lag("day").over(w).alias("prev_day")
