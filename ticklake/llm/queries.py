@@ -2,14 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import simhash
+from ticklake.llm import decontamination, language, simhash
 from ticklake.plans.catalog import table
 
 
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document belongs to the share that no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False)).alias("held_out")
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document, by SimHash over three-word shingles."""
     groups = simhash.near_duplicate_groups(table(spark, root, "documents"), shingle=3, max_bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in ten-word windows of benchmark items."""
+    hits = decontamination.benchmark_hits(table(spark, root, "documents"), table(spark, root, "benchmark"), window=10)
+    return hits.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "n_near",
+    )
+
+
+def document_language(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = table(spark, root, "documents")
+    model = language.LanguageModel.fit(docs.where(~_held_out(4, 2)).select("text", "lang"))
+    found = language.detected_language(F.col("text"), model).alias("found")
+    return docs.select("doc_id", _held_out(4, 2), found).select("doc_id", "held_out", "found.*")
