@@ -110,7 +110,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     ).select(F.col("a.value").alias("a"), F.col("b.value").alias("b"))
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, carry: tuple[Column, ...] = ()) -> DataFrame:
     """One row per document: ``doc_id``, ``text_key``, ``fingerprint`` (long), ``root`` and ``component_id``.
 
     Documents are linked if their fingerprints differ in at most ``max_bits``
@@ -121,16 +121,17 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2)
     apart.  Null and empty texts have fingerprint 0 and are
     linked like any other; repeated rows are kept.  Copies are grouped by
     fingerprint before any pair is looked for, so a group of exact copies of
-    any size costs one fingerprint.  Other columns are ignored.
+    any size costs one fingerprint.  ``carry`` names further columns to take
+    along; all others are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    marked = docs.select("doc_id", F.xxhash64("text").alias("text_key"), fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
+    marked = docs.select("doc_id", F.xxhash64("text").alias("text_key"), fingerprint(F.col("text"), shingle).alias("fingerprint"), *carry).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(distinct, max_bits), "a", "b").withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(smallest, "root").select("fingerprint", "root", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "text_key", "fingerprint", "root", "component_id")
+    return marked.join(named, "fingerprint").select("doc_id", "text_key", "fingerprint", "root", "component_id", *marked.columns[3:])
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
