@@ -41,8 +41,8 @@ def test_chunked_load_equals_direct_bars(spark, con):
     store = sq.new_store(spark, "chunked")
     raw = catalog.trade_prints(spark, SF)
     rules = catalog.symbol_rules(spark, SF)
-    loaded = loads.load_trades(store, raw, rules, levels=["1d"], files_per_job=120)
+    loaded = loads.load_trades(store, raw, rules, levels=["1d"], files_per_pass=120).files
     assert loaded == sorted(loaded)
-    assert loads.load_trades(store, raw, rules, levels=["1d"]) == []
+    assert loads.load_trades(store, raw, rules, levels=["1d"]).files == []
     expected = duck_rows(con, sq.REFRESH_BARS_INCREMENTAL_SQL)
     assert_same_rows(spark_rows(store.read_bars("1d")), expected)

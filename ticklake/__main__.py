@@ -3,8 +3,9 @@
 Commands
   load-trades   Load pending daily trade files of a landing folder into a store.
   load-tickers  Load pending ticker snapshot files of a landing folder into a store.
-  compact       Rewrite one level's bar state to one row per key.
-  stream        Run the trade stream from a folder of raw-row Parquet files into a store.
+  compact       Write stored trades and bar state again in fewer files, one bar state row per key.
+  stream        Run a trade stream, of raw-row Parquet files or feed messages, into a store.
+  sql           Run a statement over the views trades, tickers and agg1s to agg1y of a store.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ import argparse
 from pyspark.sql import SparkSession
 
 from ticklake.functions.symbols import SymbolRules
-from ticklake.operators import bars
-from ticklake.plans import loads
-from ticklake.sources import delivered, landing
+from ticklake.plans import landing_loads, loads
 from ticklake.sources.store import Store
-from ticklake.streaming import trade_stream
+from ticklake.streaming import feed, trade_stream
 
 
-def _rules(spark: SparkSession, path: str, anchored: bool) -> SymbolRules:
+def _rules(spark: SparkSession, path: str | None, anchored: bool) -> SymbolRules:
+    if path is None:
+        return SymbolRules.default(anchored)
     if path.endswith(".csv"):
         table = spark.read.option("header", "true").csv(path)
         table = table.selectExpr(
@@ -34,56 +35,48 @@ def _rules(spark: SparkSession, path: str, anchored: bool) -> SymbolRules:
     return SymbolRules.from_table(table, anchored)
 
 
-def _pending_paths(spark, store: Store, landing_dir: str, table: str, kind: str) -> list[str]:
-    listing = landing.list_landing_files(spark, landing_dir)
-    loaded = store.loaded_days(table).selectExpr(f"'{table}' AS table_name", "day AS partition_day")
-    return [r["path"] for r in landing.pending_files(listing, loaded, table, kind).collect()]
-
-
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ticklake")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("load-trades", "load-tickers"):
-        p = sub.add_parser(name)
-        p.add_argument("--landing", required=True, help="landing folder holding trades/ and tickers/")
+    commands = {name: sub.add_parser(name) for name in ("load-trades", "load-tickers", "compact", "stream", "sql")}
+    for p in commands.values():
         p.add_argument("--store", required=True, help="store root folder")
-        p.add_argument("--rules", required=True, help="test-symbol rules: CSV (regex,from,to) or Parquet")
-        p.add_argument("--anchored", action="store_true", help="rules must match the whole ticker")
-        p.add_argument("--files-per-job", type=int, default=20, help="delivered files handled per pass")
-    p = sub.add_parser("compact")
-    p.add_argument("--store", required=True)
-    p.add_argument("--level", required=True, choices=bars.LEVEL_NAMES)
-    p = sub.add_parser("stream")
-    p.add_argument("--source", required=True, help="folder receiving raw-row Parquet files")
-    p.add_argument("--store", required=True)
-    p.add_argument("--rules", required=True)
-    p.add_argument("--checkpoint", required=True)
-    p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+    for name in ("load-trades", "load-tickers", "stream"):
+        commands[name].add_argument("--rules", help="test-symbol rules: CSV (regex,from,to) or Parquet; built-in ones if left out")
+        commands[name].add_argument("--anchored", action="store_true", help="rules must match the whole ticker")
+    for name in ("load-trades", "load-tickers"):
+        commands[name].add_argument("--landing", required=True, help="landing folder holding trades/ and tickers/")
+        commands[name].add_argument("--files-per-pass", type=int, default=loads.FILES_PER_PASS, help="delivered files handled at a time")
+    stream = commands["stream"]
+    stream.add_argument("--source", required=True, help="folder receiving the files")
+    stream.add_argument("--format", choices=("rows", "feed"), default="rows", help="raw-row Parquet files or JSON feed messages")
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--every", default="5 minutes", help="time between micro-batches")
+    stream.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+    commands["sql"].add_argument("statement")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ticklake {args.command}").getOrCreate()
     store = Store(spark, args.store)
-    if args.command == "load-trades":
-        paths = _pending_paths(spark, store, args.landing, loads.TRADES, "trades")
-        if paths:
-            raw = delivered.scan_trade_files(spark, paths)
-            loaded = loads.load_trades(store, raw, _rules(spark, args.rules, args.anchored), files_per_job=args.files_per_job)
-            print(f"loaded {len(loaded)} trade files")
-    elif args.command == "load-tickers":
-        paths = _pending_paths(spark, store, args.landing, loads.TICKERS, "tickers")
-        if paths:
-            raw = delivered.scan_ticker_files(spark, paths)
-            loaded = loads.load_tickers(store, raw, _rules(spark, args.rules, args.anchored))
-            print(f"loaded {len(loaded)} ticker files")
+    if args.command in ("load-trades", "load-tickers"):
+        load = landing_loads.load_trade_files if args.command == "load-trades" else landing_loads.load_ticker_files
+        report = load(store, args.landing, _rules(spark, args.rules, args.anchored), args.files_per_pass)
+        print(f"loaded {len(report.files)} files")
+        for (name, reason), rows in sorted(report.rejected.items()):
+            print(f"rejected {rows} rows of {name}: {reason}")
     elif args.command == "compact":
-        print(store.compact_state(args.level))
+        store.compact()
     elif args.command == "stream":
-        rows = trade_stream.trade_row_stream(spark, args.source)
-        query = trade_stream.start_trade_stream(
-            rows, store, _rules(spark, args.rules, False), args.checkpoint, available_now=args.available_now,
-            processing_time=None if args.available_now else "10 seconds",
-        )
-        query.awaitTermination()
+        if args.format == "feed":
+            rows = feed.messages_to_raw_rows(feed.feed_messages(spark, args.source))
+        else:
+            rows = trade_stream.trade_row_stream(spark, args.source)
+        every = None if args.available_now else args.every
+        rules = _rules(spark, args.rules, args.anchored)
+        trade_stream.start_trade_stream(rows, store, rules, args.checkpoint, processing_time=every).awaitTermination()
+    elif args.command == "sql":
+        store.register_views()
+        spark.sql(args.statement).show(1000, truncate=False)
 
 
 if __name__ == "__main__":

@@ -36,7 +36,8 @@ MARKET_TZ = "America/New_York"
 REGULAR_OPEN_MINUTE = 9 * 60 + 30
 REGULAR_CLOSE_MINUTE = 16 * 60
 
-# Published exchange test-symbol rules used when no rule table is given:
+# Test-symbol rules used when no rule table is given, partly published by the
+# exchanges and partly found in their data:
 # (pattern, after_day, before_day), bounds exclusive and None when open.
 DEFAULT_TEST_SYMBOL_RULES = [
     ("CBO", "2010-01-01", None),

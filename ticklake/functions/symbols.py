@@ -27,10 +27,6 @@ from pyspark.sql import functions as F
 from ticklake.codes import SHARE_CLASS_SUFFIX
 from ticklake.functions.clock import market_midnight_ns
 
-# The rule list is configuration, not data: refuse anything that does not fit
-# comfortably in one expression.
-MAX_RULES = 5_000
-
 _BACKREFERENCE = re.compile(r"\\[1-9]|\\k<")
 
 
@@ -60,9 +56,7 @@ class SymbolRules:
     @classmethod
     def from_table(cls, rules: DataFrame, anchored: bool = False) -> "SymbolRules":
         """Read rules from a (regex, after_day, before_day) table."""
-        rows = rules.select("regex", "after_day", "before_day").limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES} test-symbol rules; this is not a rule list")
+        rows = rules.select("regex", "after_day", "before_day").collect()
         return cls(
             [SymbolRule(r["regex"], r["after_day"], r["before_day"]) for r in rows if r["regex"] is not None],
             anchored,
@@ -70,7 +64,7 @@ class SymbolRules:
 
     @classmethod
     def default(cls, anchored: bool = False) -> "SymbolRules":
-        """The published exchange test-symbol rules."""
+        """The built-in test-symbol rules."""
         from ticklake.codes import DEFAULT_TEST_SYMBOL_RULES
 
         def day(text):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions import clock
 from ticklake.functions.symbols import SymbolRules
+from ticklake.operators.components import connected_components
 
 TRACKED_FIELDS = ["name", "active", "primary_exchange", "sic_code"]
 
@@ -136,42 +137,16 @@ def as_of_details(keys: DataFrame, snapshots: DataFrame, key_date: str, fields:
     return carried.where(F.col("_order") == 1).select(*key_cols, *[F.col(f"snap.{f}").alias(f) for f in fields])
 
 
-def identity_chains(details: DataFrame, max_iterations: int = 100) -> DataFrame:
+def identity_chains(details: DataFrame) -> DataFrame:
     """Groups of tickers linked through shared non-empty FIGI identifiers.
 
-    Connected components by iterative minimum-label propagation over the
-    bipartite graph of (identifier, ticker) memberships: each round, every
-    identifier takes the smallest label among its tickers and every ticker
-    the smallest label among its identifiers.  No pairs of tickers are ever
-    formed, so a widely shared identifier costs one grouped minimum.  Each
-    round's labels are checkpointed to keep the plan short.
+    Every ticker of an identifier is linked to the identifier's smallest one,
+    never to all others, and the connected components of these links are the
+    groups.  A group is named after its smallest ticker.
     """
-    from ticklake.plans.catalog import ensure_checkpoint_dir
-
-    spark = details.sparkSession
-    ensure_checkpoint_dir(spark)
-    ids = (
-        details.select("ticker", F.lit("c").alias("kind"), F.col("composite_figi").alias("figi"))
-        .unionByName(details.select("ticker", F.lit("s").alias("kind"), F.col("share_class_figi").alias("figi")))
-        .where(F.col("figi").isNotNull() & (F.col("figi") != ""))
-        .select("ticker", F.concat_ws(":", "kind", "figi").alias("id_key"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = details.select("ticker").distinct().withColumn("label", F.col("ticker")).checkpoint()
-    for _ in range(max_iterations):
-        id_label = ids.join(labels, "ticker").groupBy("id_key").agg(F.min("label").alias("id_label"))
-        offered = ids.join(id_label, "id_key").groupBy("ticker").agg(F.min("id_label").alias("offered"))
-        updated = (
-            labels.join(offered, "ticker", "left")
-            .select("ticker", F.least("label", F.coalesce("offered", "label")).alias("label"), (F.col("offered") < F.col("label")).alias("moved"))
-            .checkpoint()
-        )
-        moved = updated.where(F.col("moved")).limit(1).count()
-        labels = updated.select("ticker", "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"identity chains did not converge in {max_iterations} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("members"))
-    return labels.join(sizes, "label").select("ticker", F.col("label").alias("chain_id"), "members")
+    kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("figi")) for k, c in (("c", "composite_figi"), ("s", "share_class_figi"))])
+    held = details.select("ticker", F.explode(kinds).alias("id")).where(F.col("id.figi") != "").distinct()
+    links = held.join(held.groupBy("id").agg(F.min("ticker").alias("first")), "id")
+    groups = connected_components(links, "ticker", "first").withColumnRenamed("node", "ticker")
+    labels = details.select("ticker").distinct().join(groups, "ticker", "left").select("ticker", F.coalesce("component", "ticker").alias("chain_id"))
+    return labels.join(labels.groupBy("chain_id").agg(F.count(F.lit(1)).alias("members")), "chain_id").select("ticker", "chain_id", "members")

@@ -2,28 +2,23 @@
 
 A load takes raw rows that carry the delivered ``file_name`` (from a CSV scan
 of the landing folder, or from any table of raw rows).  Each delivered file is
-one batch.  Files whose day is already logged as loaded are skipped, so a rerun
-adds nothing; ``force`` reloads given files, replacing their earlier rows.
-
-For the remaining batches one job:
-
-1. splits valid from invalid rows and writes the invalid ones, with their
-   reason, to the quarantine table;
-2. normalises valid rows, drops test symbols by SIP instant, and keeps the
-   result persisted for the steps below (lost blocks are recomputed from the
-   source files);
-3. writes partial bar state of each level for these batches only, each level
-   computed from the stored state of the level below (1s from the trades);
-4. writes the trades;
-5. logs the batches' days as loaded.
-
-Every write replaces the partitions of its own batches (dynamic partition
-overwrite), so repeating a load or replaying a batch never counts a trade
-twice, and an interrupted load is redone from step 1 on restart.
+one batch.  Files whose day is already loaded are skipped, so a rerun adds
+nothing; ``replace`` loads given files again in place of their earlier rows.
+
+One job, for a bounded number of files at a time:
+
+1. splits valid from invalid rows, which go to quarantine with their reason;
+2. normalises valid rows, drops test symbols by SIP instant and stores the rest;
+3. adds partial bar state of each level for these files only: the finest from
+   the trades just stored, each further one from the level below;
+4. logs the files as loaded, which makes all of this visible at once.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+from datetime import date
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,25 +27,35 @@ from ticklake.functions import clock
 from ticklake.functions import trade_fields as tf
 from ticklake.functions.symbols import SymbolRules
 from ticklake.operators import bars, tickers, trades
-from ticklake.sources.store import Store
+from ticklake.sources.store import FILE, TICKERS, TRADES, Entry, Store, load_id
+
+#: Delivered files that one pass handles, about a year of them; a longer backfill is a sequence of passes.
+FILES_PER_PASS = 250
+
+
+@dataclass
+class LoadReport:
+    """Files that a load took in, and how many rows of each it rejected by reason."""
 
-TRADES = "trades"
-TICKERS = "tickers"
+    files: list[str] = field(default_factory=list)
+    rejected: dict[tuple[str, str], int] = field(default_factory=dict)
 
 
-def _batches(raw: DataFrame) -> DataFrame:
-    """Delivered files of a set of raw rows, as (batch, day)."""
-    return raw.select(F.col("file_name").alias("batch")).distinct().withColumn("day", clock.file_day("batch"))
+def _files(store: Store, names: DataFrame, relation: str, replace: bool) -> list[str]:
+    """The delivered files in column ``file_name`` to load, in name order; names that don't start with a date are none."""
+    days = names.select("file_name", clock.file_day("file_name").alias("day")).where(F.col("day").isNotNull()).distinct()
+    pending = days if replace else days.join(store.loaded_days(relation), "day", "left_anti")
+    return [r.file_name for r in pending.orderBy("file_name").collect()]
 
 
-def pending_batches(store: Store, raw: DataFrame, table: str, force: list[str] | None = None) -> list[str]:
-    """Delivered files of ``raw`` still to load, in name order (the forced ones always)."""
-    files = _batches(raw)
-    if force is not None:
-        files = files.where(F.col("batch").isin(list(force)))
-    else:
-        files = files.join(store.loaded_days(table), "day", "left_anti")
-    return [r["batch"] for r in files.select("batch").orderBy("batch").collect()]
+def _passes(files: list[str], at_once: int | None) -> list[list[str]]:
+    step = at_once or max(1, len(files))
+    return [files[i : i + step] for i in range(0, len(files), step)]
+
+
+def _log_files(store: Store, relation: str, files: list[str], loads: dict[str, str]) -> None:
+    """Logs files as loaded; one without rows counts too, so that it isn't opened again."""
+    store.commit([Entry(relation, name, date.fromisoformat(name[:10]), FILE, loads.get(name, f"{name}~empty")) for name in files])
 
 
 def load_trades(
@@ -58,83 +63,83 @@ def load_trades(
     raw: DataFrame,
     rules: SymbolRules,
     levels: list[str] | None = None,
-    force: list[str] | None = None,
-    batch_column: str = "file_name",
-    files_per_job: int | None = None,
-) -> list[str]:
-    """Loads pending raw trade rows into trades, quarantine and bar state; returns the loaded batches.
-
-    ``files_per_job`` bounds how many delivered files one pass handles, so a
-    backfill of years of files runs as a sequence of bounded jobs, each
-    logged as done before the next starts.
+    files: list[str] | None = None,
+    replace: bool = False,
+    files_per_pass: int | None = FILES_PER_PASS,
+) -> LoadReport:
+    """Loads raw trade rows into trades, quarantine and bar state.
+
+    ``files`` names the delivered files of ``raw``, if known, which saves a
+    look at its rows.  Files of loaded days are skipped unless ``replace`` is
+    set; then each takes the place of what was loaded under its name.
+    """
+    names = raw.select("file_name") if files is None else _names(store, files)
+    chosen = _files(store, names, TRADES, replace)
+    report = LoadReport(chosen)
+    for some in _passes(chosen, files_per_pass):
+        rows = raw.where(F.col("file_name").isin(some)).withColumn("batch", F.col("file_name"))
+        loads = {}
+        for batch, load, reason, n in store_rows(store, rows, rules, levels):
+            loads[batch] = load
+            if reason:
+                report.rejected[batch, reason] = n
+        _log_files(store, TRADES, some, loads)
+    return report
+
+
+def _names(store: Store, files: list[str]) -> DataFrame:
+    return store.spark.createDataFrame([(f,) for f in files], "file_name string")
+
+
+def store_rows(store: Store, raw: DataFrame, rules: SymbolRules, levels: list[str] | None = None) -> list[tuple[str, str, str | None, int]]:
+    """Stores raw trade rows that carry a ``batch`` column, as one new load per batch that isn't logged yet.
+
+    Returns (batch, load, reason, rows) for all rows; reason is None for valid
+    ones.  The raw rows are parsed once and kept until trades and quarantine
+    are written; blocks of a lost executor are parsed again.
     """
-    levels = bars.LEVEL_NAMES if levels is None else list(levels)
-    raw = raw.withColumnRenamed(batch_column, "file_name") if batch_column != "file_name" else raw
-    batches = pending_batches(store, raw, TRADES, force)
-    step = files_per_job or max(1, len(batches))
-    for start in range(0, len(batches), step):
-        chunk = batches[start : start + step]
-        rows = raw.where(F.col("file_name").isin(chunk)).withColumn("batch", F.col("file_name"))
-        store_batch_rows(store, rows, rules, chunk, levels)
-        done = raw.sparkSession.createDataFrame([(b,) for b in chunk], "batch string").withColumn("day", clock.file_day("batch"))
-        store.log_loaded(TRADES, done)
-    return batches
-
-
-def store_batch_rows(store: Store, rows: DataFrame, rules: SymbolRules, batches: list[str], levels: list[str]) -> None:
-    """Quarantine, bar state and trades for raw rows that carry a ``batch`` column naming their batch."""
-    rows = rows.withColumn("reason", tf.invalid_reason()).persist(StorageLevel.MEMORY_AND_DISK)
+    levels = bars.LEVEL_NAMES if levels is None else levels
+    rows = raw.withColumns({"load": load_id(F.col("batch")), "reason": tf.invalid_reason()}).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_quarantine(store, rows.where(F.col("reason").isNotNull()))
+        counts = [tuple(r) for r in rows.groupBy("batch", "load", "reason").count().collect()]
+        if any(reason for _, _, reason, _ in counts):
+            store.write_quarantine(rows.where(F.col("reason").isNotNull()))
         valid = rows.where(F.col("reason").isNull())
-        stored = trades.drop_test_symbols(trades.normalize(valid, ("batch",)), rules)
-        stored = stored.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if levels:
-                refresh_bars(store, trades.eligible(stored), batches, levels)
-            store.write_trades(stored)
-        finally:
-            stored.unpersist()
+        store.write_trades(trades.drop_test_symbols(trades.normalize(valid, ("load",)), rules))
     finally:
         rows.unpersist()
+    refresh_bars(store, sorted({load for _, load, _, _ in counts}), levels)
+    return counts
 
 
-def write_quarantine(store: Store, rejected: DataFrame) -> None:
-    """Stores rejected raw rows with their reason, replacing each batch's earlier rejects."""
-    (
-        rejected.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(store.quarantine_path(TRADES))
-    )
-
-
-def refresh_bars(store: Store, eligible: DataFrame, batches: list[str], levels: list[str] | None = None) -> None:
-    """Writes partial state of each level for the given batches from their eligible trades only.
+def refresh_bars(store: Store, loads: list[str], levels: list[str] | None = None) -> None:
+    """Adds partial bar state of the given loads, from their stored trades alone.
 
-    ``eligible`` carries a ``batch`` column.  The first level is aggregated
-    from the trades; each further level from the stored state of the level
-    below, read back for these batches only (partition pruning on batch).
+    The first level is aggregated from the trades; each further level from the
+    stored state of the level below.  Partition filters keep all other loads
+    unread.
     """
-    levels = list(levels or bars.LEVEL_NAMES)
-    first = bars.level(levels[0])
-    store.write_state(first.name, bars.state_from_trades(eligible, first, ("batch",)))
-    child = first
-    for name in levels[1:]:
-        lv = bars.level(name)
-        below = store.read_state(child.name, batches).select("batch", *bars.BAR_STATE_COLUMNS)
-        store.write_state(lv.name, bars.rollup(below, child, lv, ("batch",)))
-        child = lv
-
-
-def load_tickers(store: Store, raw: DataFrame, rules: SymbolRules, force: list[str] | None = None) -> list[str]:
-    """Loads pending snapshot files: dated by file name, test symbols dropped, stored by year and day."""
-    batches = pending_batches(store, raw, TICKERS, force)
-    if not batches:
-        return []
-    rows = tickers.with_snapshot_day(raw.where(F.col("file_name").isin(batches)), "ts")
-    kept = rows.where(~rules.on_day("ticker", "ts"))
-    store.write_tickers(kept)
-    done = raw.sparkSession.createDataFrame([(b,) for b in batches], "batch string").withColumn("day", clock.file_day("batch"))
-    store.log_loaded(TICKERS, done)
-    return batches
+    child = None
+    for name in bars.LEVEL_NAMES if levels is None else levels:
+        level = bars.level(name)
+        if child is None:
+            state = bars.state_from_trades(trades.eligible(store.read_trades(loads)), level, ("load",))
+        else:
+            state = bars.rollup(store.read_state(child.name, loads).select("load", *bars.BAR_STATE_COLUMNS), child, level, ("load",))
+        store.write_state(name, state)
+        child = level
+
+
+def load_tickers(
+    store: Store, raw: DataFrame, rules: SymbolRules, files: list[str] | None = None, replace: bool = False, files_per_pass: int | None = FILES_PER_PASS
+) -> LoadReport:
+    """Loads snapshot files: dated by file name, test symbols dropped, stored by year and day.  Arguments as in ``load_trades``."""
+    names = raw.select("file_name") if files is None else _names(store, files)
+    chosen = _files(store, names, TICKERS, replace)
+    for some in _passes(chosen, files_per_pass):
+        loads = {r.file_name: r.load for r in _names(store, some).withColumn("load", load_id(F.col("file_name"))).collect()}
+        named = F.create_map(*[F.lit(x) for pair in loads.items() for x in pair])
+        rows = tickers.with_snapshot_day(raw.where(F.col("file_name").isin(some)), "ts")
+        store.write_tickers(rows.where(~rules.on_day("ticker", "ts")).withColumn("load", named[F.col("file_name")]))
+        _log_files(store, TICKERS, some, loads)
+    return LoadReport(chosen)

@@ -20,7 +20,7 @@ from ticklake.plans import catalog, loads
 from ticklake.plans.bar_queries import BARS_1D_SQL, BARS_1M_SQL
 from ticklake.plans.sql_common import BUCKET_SQL, ELIGIBLE_PREFIX, NONTEST_PREFIX, bars_sql
 from ticklake.schemas import BAR_COLUMNS, BAR_STATE_COLUMNS
-from ticklake.sources.store import Store
+from ticklake.sources.store import FILE, TRADES, Entry, Store
 
 
 def new_store(spark: SparkSession, label: str) -> Store:
@@ -54,21 +54,9 @@ def cascade_bars(store: Store, levels=None) -> DataFrame:
     return out
 
 
-def register_bar_views(store: Store) -> dict[str, str]:
-    """Registers one temporary SQL view of finished bars per level over its stored state."""
-    names = {}
-    for name in bars.LEVEL_NAMES:
-        view = bars.VIEW_NAMES[name]
-        store.read_bars(name).createOrReplaceTempView(view)
-        names[name] = view
-    return names
-
-
 def build_bar_cascade(spark: SparkSession, root: str) -> DataFrame:
     """Stores bar state at all six levels, each from the one below, and reads every level back."""
-    store = load_all(spark, root, "cascade")
-    register_bar_views(store)
-    return cascade_bars(store)
+    return cascade_bars(load_all(spark, root, "cascade"))
 
 
 def _instant_bucket(level: str) -> str:
@@ -86,7 +74,7 @@ BUILD_BAR_CASCADE_SQL = ELIGIBLE_PREFIX + " " + " UNION ALL ".join(
 def sql_bar_views(spark: SparkSession, root: str) -> DataFrame:
     """Finished bars of all six levels read through their named SQL views (agg1s ... agg1y)."""
     store = load_all(spark, root, "views")
-    views = register_bar_views(store)
+    views = store.register_views()
     selects = []
     for name in bars.LEVEL_NAMES:
         view = views[name]
@@ -143,11 +131,10 @@ FROM eligible GROUP BY ALL"""
 
 def refresh_bars_incremental(spark: SparkSession, root: str, split_day: dt.date = dt.date(2023, 9, 1)) -> DataFrame:
     """Day bars after loading files before ``split_day`` and then refreshing from the remaining files only."""
-    raw = catalog.trade_prints(spark, root)
-    rules = catalog.symbol_rules(spark, root)
-    store = new_store(spark, "refresh")
-    loads.load_trades(store, raw.where(clock.file_day("file_name") < F.lit(split_day)), rules)
-    loads.load_trades(store, raw, rules)
+    raw, rules = catalog.trade_prints(spark, root), catalog.symbol_rules(spark, root)
+    store, early = new_store(spark, "refresh"), clock.file_day("file_name") < F.lit(split_day)
+    loads.load_trades(store, raw.where(early), rules)
+    loads.load_trades(store, raw.where(~early), rules)
     return store.read_bars("1d")
 
 
@@ -158,13 +145,12 @@ def merge_late_trades(spark: SparkSession, root: str) -> DataFrame:
     """Minute bars after folding late-delivered trades into state built from on-time trades."""
     raw = catalog.trade_prints(spark, root)
     eligible = trades.eligible_trades(raw, catalog.symbol_rules(spark, root), ("file_name",))
-    file_day = clock.file_day("file_name")
-    minute = bars.level("1m")
-    store = new_store(spark, "late")
-    on_time = eligible.where(file_day == F.col("trade_date")).withColumn("batch", F.lit("on_time"))
-    store.write_state("1m", bars.state_from_trades(on_time, minute, ("batch",)))
-    late = eligible.where(~F.coalesce(file_day == F.col("trade_date"), F.lit(False))).withColumn("batch", F.lit("late"))
-    store.write_state("1m", bars.state_from_trades(late, minute, ("batch",)))
+    on_time = F.coalesce(clock.file_day("file_name") == F.col("trade_date"), F.lit(False))
+    minute, store = bars.level("1m"), new_store(spark, "late")
+    for name, some in (("on_time", on_time), ("late", ~on_time)):
+        load = f"{name}~{name}"
+        store.write_state("1m", bars.state_from_trades(eligible.where(some).withColumn("load", F.lit(load)), minute, ("load",)))
+        store.commit([Entry(TRADES, name, None, FILE, load)])
     return store.read_bars("1m")
 
 
@@ -177,7 +163,7 @@ def reload_trade_day(spark: SparkSession, root: str, file_name: str = "2023-05-1
     rules = catalog.symbol_rules(spark, root)
     store = new_store(spark, "reload")
     loads.load_trades(store, raw, rules)
-    loads.load_trades(store, raw.where(F.col("file_name") == file_name), rules, force=[file_name])
+    loads.load_trades(store, raw.where(F.col("file_name") == file_name), rules, replace=True)
     return store.read_bars("1d")
 
 
@@ -190,8 +176,7 @@ def replay_bar_batch(spark: SparkSession, root: str, file_name: str = "2023-11-0
     rules = catalog.symbol_rules(spark, root)
     store = new_store(spark, "replay")
     loads.load_trades(store, raw, rules)
-    batch = trades.eligible_trades(raw.where(F.col("file_name") == file_name), rules, ("file_name",))
-    loads.refresh_bars(store, batch.withColumnRenamed("file_name", "batch"), [file_name])
+    loads.load_trades(store, raw.where(F.col("file_name") == file_name), rules, replace=True)
     return store.read_bars("1m")
 
 
@@ -204,7 +189,7 @@ REPLAY_BAR_BATCH_SQL = BARS_1M_SQL
 def ingest_trade_files(spark: SparkSession, root: str) -> DataFrame:
     """The trades table after loading every delivered file into an empty store."""
     store = load_all(spark, root, "ingest", levels=[])
-    return store.read_trades().drop("batch")
+    return store.read_trades().drop("load")
 
 
 INGEST_TRADE_FILES_SQL = NONTEST_PREFIX + """
@@ -256,8 +241,8 @@ FROM p WHERE NOT EXISTS (
 
 def trades_in_range(store: Store, ticker: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Stored trades of one ticker with ``start <= ts < end``, pruned to the trade dates it spans."""
-    start_ns = int(start.timestamp()) * clock.NS_PER_SECOND
-    end_ns = int(end.timestamp()) * clock.NS_PER_SECOND
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    start_ns, end_ns = ((t - epoch) // dt.timedelta(microseconds=1) * 1000 for t in (start, end))
     market = ZoneInfo(MARKET_TZ)
     first_day, last_day = start.astimezone(market).date(), end.astimezone(market).date()
     stored = store.read_trades().where(F.col("trade_date").between(F.lit(first_day), F.lit(last_day)))
@@ -292,7 +277,7 @@ def ticker_minute_bars_on_day(
     spark: SparkSession, root: str, ticker: str = "KVX", day: dt.date = dt.date(2024, 3, 11)
 ) -> DataFrame:
     """Finished minute bars of one ticker on one New York day, pre-market and after-hours included."""
-    store = load_all(spark, root, "minutes", levels=["1s", "1m"])
+    store = load_all(spark, root, "minutes", levels=["1m"])
     return minute_bars_on_day(store, ticker, day)
 
 

@@ -112,11 +112,12 @@ def quarantine_invalid_trade_rows(spark: SparkSession, root: str, location: str
 
     The full rejected rows are written (partitioned by reason) under
     ``location``, a fresh folder under the shared folder when not given, and
-    read back from there.
+    read back from there; without any, the result is empty.
     """
     location = location or catalog.new_work_dir(spark, "quarantine")
-    write_quarantine(trades.invalid_rows(_raw(spark, root)), location)
-    return spark.read.parquet(location).select("file_name", "ticker", "sequence_number", "id", "reason")
+    rejected = trades.invalid_rows(_raw(spark, root))
+    write_quarantine(rejected, location)
+    return spark.read.schema(rejected.schema).parquet(location).select("file_name", "ticker", "sequence_number", "id", "reason")
 
 
 def write_quarantine(rejected: DataFrame, location: str) -> None:

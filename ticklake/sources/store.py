@@ -1,49 +1,54 @@
-"""Stored tables: trades, ticker snapshots, bar state per level, and the load log.
-
-Layout under one store root:
-
-``trades/trade_date=D/batch=B``
-    Trades partitioned by New York trade date and by the load batch (the
-    delivered file's day) that brought them, sorted by ticker, time and
-    sequence number.  Writing a batch uses dynamic partition overwrite, so a
-    reload or replay of the batch replaces exactly its own rows, late rows of
-    earlier trade dates included.
-``tickers/year=Y/ts=D``
-    Snapshots by year and snapshot day; replacing a day leaves its year alone.
-``state/<level>/<time partition>/batch=B``
-    Mergeable bar state per level: 1s and 1m by New York day, 30m by month,
-    1d by year, 1mo and 1y by batch only.  Each batch keeps its own partial
-    rows; readers merge across batches.
-``loaded/``
-    The load log: one row per (table, day) whose load finished.  A day is
-    done only once it is logged, which happens after all its rows are
-    written, so an interrupted load is redone rather than skipped.
-``pointers/<level>``
-    Which folder holds a level's state; compaction writes a new folder and
-    then moves the pointer, so readers never see a half-written level.
+"""Stored tables: trades, ticker snapshots, bar state per level, quarantine, and the log of loads.
+
+Layout under one store root.  Every row names the load that wrote it, which is
+one delivered file or one day of a stream's micro-batch; loads written together
+share a ``run``, by which files are partitioned so that others stay unread.
+
+``trades/trade_date=D/run=R``
+    Trades by New York trade date, sorted by ticker, time and sequence number.
+``tickers/year=Y/ts=D/run=R``
+    Snapshots by year and snapshot day.
+``state/<level>/<time partition>/run=R``
+    Mergeable bar state per level: 1s and 1m by New York day, 30m by month, 1d
+    by year, 1mo and 1y by run only.  Each load keeps its own partial rows;
+    readers merge across loads.
+``quarantine/run=R``
+    Raw trade rows that a load rejected, with the reason.
+``log/``
+    One row per finished load or compaction.
+
+Loads only ever add files, and readers take the rows of live loads alone.  A
+load is live once it is in the log, which happens after all its rows are
+written, and as long as no later load of the same batch follows.  So a
+reloaded file replaces all its earlier rows in every table at once, whatever
+dates they fall on, and an interrupted load leaves nothing that can be seen.
+A day that arrived by stream stays live until the day's own file is loaded.
+
+A compaction writes the rows of all live loads of one folder again, merged,
+and logs which loads it folded.  Readers use the newest compaction whose loads
+are all still live, plus the loads it doesn't hold.  After one of them is
+replaced, they go back to the loads' own rows until the next compaction.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from dataclasses import astuple, dataclass, field
+from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from ticklake.operators import bars
-from ticklake.schemas import BAR_STATE_COLUMNS, RAW_TICKER_SCHEMA, TRADE_SCHEMA
+from ticklake.schemas import BAR_STATE_COLUMNS, RAW_TICKER_SCHEMA, RAW_TRADE_SCHEMA, TRADE_SCHEMA
 
-LOG_SCHEMA = StructType(
-    [
-        StructField("table_name", StringType()),
-        StructField("partition_day", DateType()),
-        StructField("batch", StringType()),
-        StructField("committed_at", TimestampType()),
-    ]
-)
+TRADES, TICKERS = "trades", "tickers"
+FILE, STREAM, COMPACTION = "file", "stream", "compaction"
 
+_LOAD, _RUN = StructField("load", StringType()), StructField("run", StringType())
 _STATE_TYPES = {
     "ticker": "string",
     "open": "double",
@@ -59,25 +64,28 @@ _STATE_TYPES = {
 _PARTITION_TYPES = {"day": "date", "month": "date", "year": "int"}
 
 
-def _target_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+@dataclass(frozen=True)
+class Entry:
+    """A row of the log: a load of one batch, or a compaction of one folder with the loads it folded."""
 
+    relation: str
+    batch: str
+    day: date | None
+    origin: str
+    load: str
+    folded: list[str] = field(default_factory=list)
 
-def _write_partitioned(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str]) -> None:
-    """Writes with dynamic partition overwrite, range-clustered so each partition gets few, sorted files.
 
-    Range partitioning on the partition columns and the sort key spreads a
-    heavily traded ticker over several tasks instead of one, unlike hash
-    partitioning by ticker.
-    """
-    n = _target_partitions(df.sparkSession)
-    clustered = df.repartitionByRange(n, *partition_cols, *sort_cols[:2]).sortWithinPartitions(*partition_cols, *sort_cols)
-    (
-        clustered.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+LOG_SCHEMA = "relation string, batch string, day date, origin string, load string, folded array<string>, committed_at timestamp"
+
+
+def load_id(batch: Column) -> Column:
+    """A new load's name for each batch, never used before; it ends in their common run."""
+    return F.concat(batch, F.lit(f"~{uuid.uuid4().hex[:12]}"))
+
+
+def _run(load: Column) -> Column:
+    return F.substring_index(load, "~", -1)
 
 
 class Store:
@@ -86,150 +94,144 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._state_paths: dict[str, str] = {}
-
-    # ------------------------------------------------------------ paths
-
-    @property
-    def trades_path(self) -> str:
-        return f"{self.root}/trades"
-
-    @property
-    def tickers_path(self) -> str:
-        return f"{self.root}/tickers"
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/loaded"
-
-    def quarantine_path(self, table: str = "trades") -> str:
-        return f"{self.root}/quarantine/{table}"
-
-    def _pointer_path(self, level: str) -> str:
-        return f"{self.root}/pointers/{level}"
-
-    def state_path(self, level: str) -> str:
-        """Folder currently holding a level's state."""
-        if level not in self._state_paths:
-            path = f"{self.root}/state/{level}"
-            pointer = self._read_or_none(lambda: self.spark.read.parquet(self._pointer_path(level)))
-            if pointer is not None:
-                rows = pointer.orderBy(F.col("written_at").desc()).limit(1).collect()
-                if rows:
-                    path = rows[0]["path"]
-            self._state_paths[level] = path
-        return self._state_paths[level]
-
-    @staticmethod
-    def _read_or_none(read):
-        """The DataFrame ``read()`` returns, or None when its folder does not exist yet."""
+
+    # ------------------------------------------------------------ files
+
+    def _append(self, folder: str, rows: DataFrame, partitions: list[str], order: list[str]) -> None:
+        """Adds rows in files of Spark's advisory size, sorted within; a large partition is split over tasks."""
+        partitions = [*partitions, "run"]
+        dealt = rows.withColumn("run", _run(F.col("load"))).hint("rebalance", *partitions).sortWithinPartitions(*partitions, *order)
+        dealt.write.mode("append").partitionBy(*partitions).parquet(f"{self.root}/{folder}")
+
+    def _scan(self, folder: str, schema: StructType | str) -> DataFrame:
+        """All rows of a folder, those of dead and unfinished loads included; none before its first load."""
         try:
-            return read()
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
         except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def _rows(self, folder: str, schema: StructType, relation: str, loads: list[str] | None = None) -> DataFrame:
+        """Rows of the live loads, or of the given ones, whose runs alone are read."""
+        loads = self._readable_loads(folder, set(self._live_loads(relation))) if loads is None else loads
+        runs = sorted({load.rpartition("~")[2] for load in loads})
+        return self._scan(folder, StructType([*schema.fields, _RUN])).where(F.col("run").isin(runs) & F.col("load").isin(loads)).drop("run")
+
+    # ------------------------------------------------------------ log
+
+    def commit(self, entries: list[Entry]) -> None:
+        """Makes finished loads visible, all at once."""
+        columns = LOG_SCHEMA.rpartition(", ")[0]
+        rows = self.spark.createDataFrame([astuple(e) for e in entries], columns).withColumn("committed_at", F.current_timestamp())
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+
+    def _live_loads(self, relation: str) -> dict[str, date | None]:
+        """Loads whose rows count, with the day each covers from its own file (null for streamed rows)."""
+        log = self._scan("log", LOG_SCHEMA).where((F.col("relation") == relation) & (F.col("origin") != COMPACTION))
+        latest = log.groupBy("batch").agg(F.max(F.struct("committed_at", "load", "origin", "day")).alias("last")).select("last.*").collect()
+        delivered = {r.day for r in latest if r.origin == FILE}
+        return {r.load: r.day if r.origin == FILE else None for r in latest if r.origin == FILE or r.day not in delivered}
+
+    def _readable_loads(self, folder: str, live: set[str]) -> list[str]:
+        """What to read of a folder: the newest compaction of live loads alone, and all live loads beside it."""
+        written = self._scan("log", LOG_SCHEMA).where((F.col("batch") == folder) & (F.col("origin") == COMPACTION))
+        for r in written.orderBy(F.desc("committed_at")).collect():
+            if live.issuperset(r.folded):
+                return [r.load, *sorted(live.difference(r.folded))]
+        return sorted(live)
+
+    def loaded_days(self, relation: str) -> DataFrame:
+        """Days whose own delivered file is loaded; streamed rows alone don't make a day loaded."""
+        days = {(day,) for day in self._live_loads(relation).values() if day}
+        return self.spark.createDataFrame(sorted(days), "day date")
 
     # ------------------------------------------------------------ trades
 
     def write_trades(self, trades: DataFrame) -> None:
-        """Stores trades that carry a ``batch`` column; each batch replaces its own partitions."""
-        cols = [f.name for f in TRADE_SCHEMA.fields] + ["batch"]
-        _write_partitioned(trades.select(*cols), self.trades_path, ["trade_date", "batch"], ["ticker", "ts_ns", "seqnum"])
+        """Stores trades that carry a ``load`` column."""
+        columns = [f.name for f in TRADE_SCHEMA.fields]
+        self._append(TRADES, trades.select(*columns, "load"), ["trade_date"], ["ticker", "ts_ns", "seqnum"])
 
-    def read_trades(self) -> DataFrame:
-        schema = StructType(list(TRADE_SCHEMA.fields) + [StructField("batch", StringType())])
-        df = self._read_or_none(lambda: self.spark.read.schema(schema).parquet(self.trades_path))
-        return df if df is not None else self.spark.createDataFrame([], schema)
+    def read_trades(self, loads: list[str] | None = None) -> DataFrame:
+        """Live trades, or those of the given loads, finished or not."""
+        schema = StructType([*TRADE_SCHEMA.fields, _LOAD])
+        return self._rows(TRADES, schema, TRADES, loads).select(*[f.name for f in TRADE_SCHEMA.fields], "load")
+
+    def write_quarantine(self, rejected: DataFrame) -> None:
+        """Stores raw trade rows with their ``file_name``, ``reason`` and ``load``."""
+        self._append("quarantine", rejected.select(*[f.name for f in RAW_TRADE_SCHEMA.fields], "file_name", "reason", "load"), [], ["file_name"])
+
+    def read_quarantine(self) -> DataFrame:
+        """Rejected raw trade rows with their ``file_name`` and ``reason``."""
+        named = [StructField("file_name", StringType()), StructField("reason", StringType())]
+        return self._rows("quarantine", StructType([*RAW_TRADE_SCHEMA.fields, *named, _LOAD]), TRADES).drop("load")
 
     # ------------------------------------------------------------ tickers
 
     def write_tickers(self, snapshots: DataFrame) -> None:
-        """Stores snapshots with a leading ``ts`` date; each snapshot day replaces itself."""
-        cols = ["ts"] + [f.name for f in RAW_TICKER_SCHEMA.fields]
-        df = snapshots.select(*cols).withColumn("year", F.year("ts"))
-        _write_partitioned(df, self.tickers_path, ["year", "ts"], ["ticker"])
+        """Stores snapshots that carry their ``ts`` date and a ``load`` column."""
+        rows = snapshots.select("ts", *[f.name for f in RAW_TICKER_SCHEMA.fields], F.year("ts").alias("year"), "load")
+        self._append(TICKERS, rows, ["year", "ts"], ["ticker"])
 
     def read_tickers(self) -> DataFrame:
-        schema = StructType(
-            [StructField("ts", DateType())] + list(RAW_TICKER_SCHEMA.fields) + [StructField("year", IntegerType())]
-        )
-        df = self._read_or_none(lambda: self.spark.read.schema(schema).parquet(self.tickers_path))
-        return df if df is not None else self.spark.createDataFrame([], schema)
+        schema = StructType([StructField("ts", DateType()), *RAW_TICKER_SCHEMA.fields]).add("year", IntegerType()).add(_LOAD)
+        return self._rows(TICKERS, schema, TICKERS).select("ts", *[f.name for f in RAW_TICKER_SCHEMA.fields])
 
     # ------------------------------------------------------------ bar state
 
-    def _state_schema(self, level: bars.Level) -> StructType:
-        ts_type = "timestamp" if level.intraday else "date"
-        fields = [f"ticker string", f"ts {ts_type}"] + [
-            f"{c} {_STATE_TYPES[c]}" for c in BAR_STATE_COLUMNS if c not in ("ticker", "ts")
-        ]
-        if level.partition:
-            fields.append(f"{level.partition} {_PARTITION_TYPES[level.partition]}")
-        fields.append("batch string")
-        return StructType.fromDDL(", ".join(fields))
-
     def write_state(self, level: str, state: DataFrame) -> None:
-        """Stores partial bar state carrying a ``batch`` column, replacing that batch's partitions."""
+        """Stores partial bar state that carries a ``load`` column."""
         lv = bars.level(level)
         part = bars.partition_value(lv, "ts")
-        cols = [F.col(c) for c in BAR_STATE_COLUMNS]
-        partition_cols = ["batch"]
-        if part is not None:
-            cols.append(part.alias(lv.partition))
-            partition_cols = [lv.partition, "batch"]
-        df = state.select(*cols, "batch")
-        _write_partitioned(df, self.state_path(level), partition_cols, ["ticker", "ts"])
-
-    def read_state(self, level: str, batches: list[str] | None = None) -> DataFrame:
-        """Stored partial state of a level, optionally only some batches (pruned by partition)."""
+        time = [part.alias(lv.partition)] if part is not None else []
+        self._append(f"state/{level}", state.select(*BAR_STATE_COLUMNS, *time, "load"), [lv.partition] if time else [], ["ticker", "ts"])
+
+    def read_state(self, level: str, loads: list[str] | None = None) -> DataFrame:
+        """Live partial state of a level, or that of the given loads, finished or not."""
         lv = bars.level(level)
-        schema = self._state_schema(lv)
-        path = self.state_path(level)
-        df = self._read_or_none(lambda: self.spark.read.schema(schema).parquet(path))
-        if df is None:
-            return self.spark.createDataFrame([], schema)
-        if batches is not None:
-            df = df.where(F.col("batch").isin(list(batches)))
-        return df
+        types = {**_STATE_TYPES, "ts": "timestamp" if lv.intraday else "date"}
+        columns = [f"{c} {types[c]}" for c in BAR_STATE_COLUMNS] + ([f"{lv.partition} {_PARTITION_TYPES[lv.partition]}"] if lv.partition else [])
+        schema = StructType.fromDDL(", ".join(columns)).add(_LOAD)
+        return self._rows(f"state/{level}", schema, TRADES, loads)
 
     def read_bars(self, level: str) -> DataFrame:
-        """Finished bars of a level: partial rows of all batches merged."""
+        """Finished bars of a level: partial rows of all live loads merged."""
         return bars.read_bars(self.read_state(level).select(*BAR_STATE_COLUMNS))
 
-    def compact_state(self, level: str) -> str:
-        """Rewrites a level's state to one row per key in a new folder, then points readers at it."""
-        lv = bars.level(level)
-        merged = bars.merge_state(self.read_state(level).select(*BAR_STATE_COLUMNS))
-        target = f"{self.root}/state/{level}-compacted-{uuid.uuid4().hex[:12]}"
-        part = bars.partition_value(lv, "ts")
-        df = merged.withColumn("batch", F.lit("compacted"))
-        cols = [F.col(c) for c in BAR_STATE_COLUMNS]
-        partition_cols = ["batch"]
-        if part is not None:
-            cols.append(part.alias(lv.partition))
-            partition_cols = [lv.partition, "batch"]
-        _write_partitioned(df.select(*cols, "batch"), target, partition_cols, ["ticker", "ts"])
-        pointer = self.spark.createDataFrame([(target,)], "path string").withColumn("written_at", F.current_timestamp())
-        pointer.write.mode("append").parquet(self._pointer_path(level))
-        self._state_paths[level] = target
-        return target
-
-    # ------------------------------------------------------------ load log
-
-    def loaded_days(self, table: str) -> DataFrame:
-        """Days of ``table`` whose load finished."""
-        log = self._read_or_none(lambda: self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path))
-        if log is None:
-            return self.spark.createDataFrame([], "day date")
-        return log.where(F.col("table_name") == table).select(F.col("partition_day").alias("day")).distinct()
-
-    def log_loaded(self, table: str, days: DataFrame) -> None:
-        """Records finished days (a DataFrame with ``day`` and ``batch``) in the load log."""
-        rows = days.select(
-            F.lit(table).alias("table_name"),
-            F.col("day").alias("partition_day"),
-            F.col("batch").cast("string"),
-            F.current_timestamp().alias("committed_at"),
-        ).distinct()
-        rows.coalesce(1).write.mode("append").parquet(self.log_path)
+    # ------------------------------------------------------------ compaction
+
+    def compact_state(self, level: str) -> None:
+        """Writes a level's live state again with one row per key and makes readers use it."""
+
+        def write(load: str, loads: list[str]) -> None:
+            merged = bars.merge_state(self.read_state(level, loads).select(*BAR_STATE_COLUMNS))
+            self.write_state(level, merged.withColumn("load", F.lit(load)))
+
+        self._compact(f"state/{level}", write)
+
+    def compact_trades(self) -> None:
+        """Writes the live trades of many small loads again in larger files, every row as it is."""
+        self._compact(TRADES, lambda load, loads: self.write_trades(self.read_trades(loads).withColumn("load", F.lit(load))))
+
+    def compact(self) -> None:
+        """Compacts the trades and the bar state of all levels."""
+        self.compact_trades()
+        for level in bars.LEVEL_NAMES:
+            self.compact_state(level)
+
+    def _compact(self, folder: str, write: Callable[[str, list[str]], None]) -> None:
+        """Loads that finish while ``write`` runs are not among those it reads, nor among the folded ones."""
+        live, load = set(self._live_loads(TRADES)), f"compacted~{uuid.uuid4().hex[:12]}"
+        write(load, self._readable_loads(folder, live))
+        self.commit([Entry(TRADES, folder, None, COMPACTION, load, sorted(live))])
+
+    # ------------------------------------------------------------ SQL
+
+    def register_views(self) -> dict[str, str]:
+        """Registers temporary SQL views: ``trades``, ``tickers`` and each level's finished bars; returns level to view name."""
+        self.read_trades().drop("load").createOrReplaceTempView(TRADES)
+        self.read_tickers().createOrReplaceTempView(TICKERS)
+        for level, view in bars.VIEW_NAMES.items():
+            self.read_bars(level).createOrReplaceTempView(view)
+        return dict(bars.VIEW_NAMES)

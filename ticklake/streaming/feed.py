@@ -7,7 +7,8 @@ trades table and bar levels as delivered files.  Message fields, with times in
 epoch nanoseconds: ``sym`` ticker, ``c`` condition codes, ``e`` correction,
 ``x`` exchange, ``i`` trade id, ``y`` participant time, ``p`` price, ``q``
 sequence number, ``t`` SIP time, ``s`` size, ``z`` tape, ``r`` reporting
-facility, ``f`` facility time.
+facility, ``f`` facility time.  Condition codes are read as text, so that a row
+with an unreadable code is rejected like one in a delivered file.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ FEED_SCHEMA = StructType(
     [
         StructField("ev", StringType()),
         StructField("sym", StringType()),
-        StructField("c", ArrayType(LongType())),
+        StructField("c", ArrayType(StringType())),
         StructField("e", ShortType()),
         StructField("x", ShortType()),
         StructField("i", StringType()),
@@ -49,7 +50,7 @@ def feed_messages(spark: SparkSession, directory: str, max_files_per_trigger: in
 def messages_to_raw_rows(messages: DataFrame) -> DataFrame:
     """Trade messages as raw trade rows; ``file_name`` names the feed file the message came in."""
     trades = messages.where(F.col("ev") == TRADE_EVENT)
-    conditions = F.when(F.col("c").isNotNull(), F.concat(F.lit("["), F.array_join(F.col("c").cast("array<string>"), ","), F.lit("]")))
+    conditions = F.when(F.col("c").isNotNull(), F.concat(F.lit("["), F.array_join("c", ","), F.lit("]")))
     return trades.select(
         F.col("sym").alias("ticker"),
         conditions.alias("conditions"),
