@@ -32,7 +32,7 @@ def test_words_decide_where_no_site_fits(spark):
     rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), SITES).collect()
     assert {r.page_id: (r.rule, r.verdict) for r in rows} == {
         0: (None, "block"), 1: (None, "block"), 2: (None, "allow"), 3: (None, "allow"), 4: ("org/", "allow"), 5: (None, "allow")
-    }
+    }
 
 
 def test_no_rules_and_empty_table(spark):

@@ -18,7 +18,7 @@ for _cls, _bytes in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOP
 STATISTICS = (
     "log_words", "log_word_length", "upper", "digits", "punctuation", "signs", "line_ends", "distinct_words",
     "repeated_words", "repeated_lines", "upper_words",
-)
+)
 #: Bytes whose classes are counted at a time, which bounds the memory a very long text needs.
 SLICE = 1 << 22
 

@@ -18,7 +18,7 @@ from pyspark.sql.functions import arrow_udf
 
 FEATURES = (
     "terms", "term_density", "strongest_term", "odds_density", "summed_odds", "terms_near_you", "shouted_terms", "upper_words", "exclamations", "obfuscated",
-)
+)
 #: Terms that a lexicon may hold, the strongest first; it is read by the driver and sent to every task.
 MAX_TERMS = 20_000
 #: Numbers of letters that start a word and stand for all its forms.

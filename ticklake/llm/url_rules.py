@@ -46,7 +46,7 @@ UNWANTED = tuple(
     for words in (
         "casino", "poker", "jackpot", "free bets", "sports bets", "adult", "porn", "xxx", "escort", "cheap pills", "viagra",
         "spam", "link farm", "ads track", "adserver", "doubleclick", "popunder", "malware", "phishing", "warez", "keygen",
-    )
+    )
 )
 
 
