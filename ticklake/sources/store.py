@@ -4,11 +4,11 @@ Layout under one store root.  Every row names the load that wrote it, which is
 one delivered file or one day of a stream's micro-batch; loads written together
 share a ``run``, by which files are partitioned so that others stay unread.
 
-``trades/trade_date=D/run=R``
+``trades/run=R/trade_date=D``
     Trades by New York trade date, sorted by ticker, time and sequence number.
-``tickers/year=Y/ts=D/run=R``
+``tickers/run=R/year=Y/ts=D``
     Snapshots by year and snapshot day.
-``state/<level>/<time partition>/run=R``
+``state/<level>/run=R/<time partition>``
     Mergeable bar state per level: 1s and 1m by New York day, 30m by month, 1d
     by year, 1mo and 1y by run only.  Each load keeps its own partial rows;
     readers merge across loads.
@@ -99,7 +99,7 @@ class Store:
 
     def _append(self, folder: str, rows: DataFrame, partitions: list[str], order: list[str]) -> None:
         """Adds rows in files of Spark's advisory size, sorted within; a large partition is split over tasks."""
-        partitions = [*partitions, "run"]
+        partitions = ["run", *partitions]
         dealt = rows.withColumn("run", _run(F.col("load"))).hint("rebalance", *partitions).sortWithinPartitions(*partitions, *order)
         dealt.write.mode("append").partitionBy(*partitions).parquet(f"{self.root}/{folder}")
 
