@@ -12,12 +12,31 @@ UPKEEP = ["compact_all_levels", "reload_changed_file", "compact_and_reload_store
 RESEARCH = ["securities_lost_to_test_rules", "industry_index_daily", "order_flow_imbalance"]
 
 
+@pytest.fixture(scope="module", params=[SF, ODD], ids=["sf0.01", "odd"])
+def some_files(request, tmp_path_factory):
+    """A folder with about fifty delivered trade files, all that are delivered again among them.
+
+    The queries load each file several times over, one folder per day, which
+    takes minutes for a whole year.
+    """
+    folder, con = tmp_path_factory.mktemp("some-files"), duck(request.param, TABLES)
+    kept = "WHERE hash(file_name) % 8 = 0 OR file_name IN (SELECT file_name FROM trade_redeliveries)"
+    for table in TABLES:
+        con.execute(f"COPY (SELECT * FROM {table} {kept if table == 'trade_prints' else ''}) TO '{folder}/{table}.parquet'")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", UPKEEP)
+def test_upkeep_query_matches_sql(spark, name, some_files):
+    expected = duck_rows(duck(some_files, TABLES), getattr(upkeep_queries, name.upper() + "_SQL"))
+    assert_same_rows(spark_rows(getattr(upkeep_queries, name)(spark, some_files)), expected)
+
+
 @pytest.mark.parametrize("folder", [SF, ODD], ids=["sf0.01", "odd"])
-@pytest.mark.parametrize("name", UPKEEP + RESEARCH)
-def test_query_matches_sql(spark, name, folder):
-    module = upkeep_queries if name in UPKEEP else research_queries
-    expected = duck_rows(duck(folder, TABLES), getattr(module, name.upper() + "_SQL"))
-    assert_same_rows(spark_rows(getattr(module, name)(spark, folder)), expected)
+@pytest.mark.parametrize("name", RESEARCH)
+def test_research_query_matches_sql(spark, name, folder):
+    expected = duck_rows(duck(folder, TABLES), getattr(research_queries, name.upper() + "_SQL"))
+    assert_same_rows(spark_rows(getattr(research_queries, name)(spark, folder)), expected)
 
 
 def test_redelivery_replaces_trades_quarantine_and_loses_nothing(spark):
