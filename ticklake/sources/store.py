@@ -3,18 +3,20 @@
 Layout under one store root.  Every row names the load that wrote it, which is
 one delivered file or one day of a stream's micro-batch; loads written together
 share a ``run``, by which files are partitioned so that others stay unread.
+Every write has a ``part`` folder of its own, so that any number of jobs can
+write to a table at the same time.
 
-``trades/run=R/trade_date=D``
+``trades/part=P/run=R/trade_date=D``
     Trades by New York trade date, sorted by ticker, time and sequence number.
-``tickers/run=R/year=Y/ts=D``
+``tickers/part=P/run=R/year=Y/ts=D``
     Snapshots by year and snapshot day.
-``state/<level>/run=R/<time partition>``
+``state/<level>/part=P/run=R/<time partition>``
     Mergeable bar state per level: 1s and 1m by New York day, 30m by month, 1d
     by year, 1mo and 1y by run only.  Each load keeps its own partial rows;
     readers merge across loads.
-``quarantine/run=R``
+``quarantine/part=P/run=R``
     Raw trade rows that a load rejected, with the reason.
-``log/``
+``log/part=P``
     One row per finished load or compaction.
 
 Loads only ever add files, and readers take the rows of live loads alone.  A
@@ -97,11 +99,15 @@ class Store:
 
     # ------------------------------------------------------------ files
 
+    def _new_part(self, folder: str) -> str:
+        """A folder for one write alone: Spark jobs that write to the same one at a time delete each other's work."""
+        return f"{self.root}/{folder}/part={uuid.uuid4().hex}"
+
     def _append(self, folder: str, rows: DataFrame, partitions: list[str], order: list[str]) -> None:
         """Adds rows in files of Spark's advisory size, sorted within; a large partition is split over tasks."""
         partitions = ["run", *partitions]
         dealt = rows.withColumn("run", _run(F.col("load"))).hint("rebalance", *partitions).sortWithinPartitions(*partitions, *order)
-        dealt.write.mode("append").partitionBy(*partitions).parquet(f"{self.root}/{folder}")
+        dealt.write.partitionBy(*partitions).parquet(self._new_part(folder))
 
     def _scan(self, folder: str, schema: StructType | str) -> DataFrame:
         """All rows of a folder, those of dead and unfinished loads included; none before its first load."""
@@ -116,7 +122,7 @@ class Store:
         """Rows of the live loads, or of the given ones, whose runs alone are read."""
         loads = self._readable_loads(folder, set(self._live_loads(relation))) if loads is None else loads
         runs = sorted({load.rpartition("~")[2] for load in loads})
-        return self._scan(folder, StructType([*schema.fields, _RUN])).where(F.col("run").isin(runs) & F.col("load").isin(loads)).drop("run")
+        return self._scan(folder, StructType([*schema.fields, _RUN])).where(F.col("run").isin(runs) & F.col("load").isin(loads)).drop("run", "part")
 
     # ------------------------------------------------------------ log
 
@@ -124,7 +130,7 @@ class Store:
         """Makes finished loads visible, all at once."""
         columns = LOG_SCHEMA.rpartition(", ")[0]
         rows = self.spark.createDataFrame([astuple(e) for e in entries], columns).withColumn("committed_at", F.current_timestamp())
-        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        rows.coalesce(1).write.parquet(self._new_part("log"))
 
     def _live_loads(self, relation: str) -> dict[str, date | None]:
         """Loads whose rows count, with the day each covers from its own file (null for streamed rows)."""
