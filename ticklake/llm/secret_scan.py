@@ -33,10 +33,14 @@ class CharacterClass:
     bits: float
 
 
-#: The first class that fits a candidate counts; a candidate that fits none is left alone.
+#: The first class that fits a candidate counts; a candidate that fits none is left alone.  Identifiers also mix letters
+#: with digits or cases, so where one of the three groups is missing, a candidate must alternate as identifiers rarely do.
 CLASSES = (
     CharacterClass(r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
-    CharacterClass(r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+$", 3.9),
+    CharacterClass(r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+$", 3.7),
+    CharacterClass(r"^(?=.*[a-z][0-9]+[a-z])[a-z0-9+/_=-]+$", 3.5),
+    CharacterClass(r"^(?=.*[A-Z][0-9]+[A-Z])[A-Z0-9+/_=-]+$", 3.4),
+    CharacterClass(r"^(?=.*[a-z])(?=.*[A-Za-z]{20})(?=(?:.*?[A-Z][a-z]?[A-Z]){2})[A-Za-z+/_=-]+$", 3.6),
 )
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
