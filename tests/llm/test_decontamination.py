@@ -55,6 +55,17 @@ def test_close_passages_are_counted_but_not_hit(spark):
     assert (row.n_hit, row.item_ids, row.n_near) == (0, [], 1)
 
 
+def test_close_passages_are_found_whichever_word_was_changed(spark):
+    words = "zebra yak xerus wombat vole urial tapir seal rhino quail".split()
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, "unrelated item")], "item_id int, text string")
+    texts = [" ".join(["see", *words[:i], "bear", *words[i + 1 :]]) for i in range(10)]
+    for docs in (documents(spark, texts), documents(spark, texts[3:4])):
+        for r in benchmark_hits(docs, benchmark).collect():
+            i = r.doc_id if docs.count() > 1 else 3
+            runs = [(a, b) for a, b in ((1, i), (i + 2, 10)) if b - a >= 4]
+            assert (r.n_hit, r.n_near, [tuple(p) for p in r.near]) == (0, 1, [("1", a, b) for a, b in runs])
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     benchmark = spark.createDataFrame([(1, "repeated row"), (2, None)], "item_id int, text string")

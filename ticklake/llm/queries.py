@@ -79,7 +79,7 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
-    """Words of every document that lie in ten-word windows of benchmark items."""
+    """Words of every document that lie in ten-word windows of benchmark items, and passages that come close to one."""
     hits = decontamination.benchmark_hits(table(spark, root, "documents"), table(spark, root, "benchmark"), window=10)
     return hits.select(
         "doc_id",
@@ -89,6 +89,7 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
         "n_near",
+        F.array_join(F.transform("near", lambda p: F.concat_ws(":", p.item, p.first, p.last)), ",").alias("near"),
     )
 
 
