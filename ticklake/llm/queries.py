@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import decontamination, language, nearest, packing, quality, secret_scan, simhash, token_counts, toxicity, url_rules
+from ticklake.llm import (
+    collocations,
+    decontamination,
+    divergence,
+    language,
+    mixing,
+    nearest,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    token_counts,
+    toxicity,
+    url_rules,
+)
 from ticklake.plans.catalog import ensure_checkpoint_dir, table
 
 #: Regional sites of the example domains, allowed or blocked whatever their words.
@@ -121,3 +137,18 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.ToxicityModel.fit(known.select("label", "calibrates", features).checkpoint())
     scored = model.score(docs.select("doc_id", features))
     return scored.select("doc_id", (_share(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language, of two to four words that occur at least 30 times."""
+    return collocations.collocations(table(spark, root, "documents"), longest=4, least=30, keep=2000)
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Distance in word use between all sources of a language, and the 50 most telling terms of each."""
+    return divergence.source_divergence(table(spark, root, "documents"), least_documents=30, top_terms=50)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words taken from every document when sources are mixed 5 : 2 : 1 to one and a half times the corpus, none more than twice."""
+    return mixing.mix_sources(table(spark, root, "documents"), weights=(5, 2, 1), share=Fraction(3, 2), repeats=2)
