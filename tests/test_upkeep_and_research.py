@@ -61,7 +61,45 @@ def test_clean_rows_give_an_empty_quarantine(spark, tmp_path):
 
 def test_a_refresh_reads_only_its_own_run(spark):
     store = stored_queries.load_all(spark, SMALL, "plan", levels=["1d"])
-    load = store.read_trades().select("load").first().load
-    plan = store.read_trades([load])._jdf.queryExecution().executedPlan().toString()
+    run = store.read_trades().select("load").first().load.rpartition("~")[2]
+    plan = store.read_trades(run)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(run" in plan and "Python" not in plan
-    assert store.read_trades([load]).where(F.col("load") != load).count() == 0
+    assert store.read_trades(run).where(~F.col("load").endswith(run)).count() == 0
+    assert store.read_trades("another").count() == 0
+
+
+def _stored_rows(spark, store, folder):
+    return spark.read.parquet(f"{store.root}/{folder}").count()
+
+
+def test_compaction_rewrites_only_new_loads(spark):
+    raw, rules = catalog.trade_prints(spark, SMALL), catalog.symbol_rules(spark, SMALL)
+    store, day = stored_queries.new_store(spark, "twice"), F.col("file_name").substr(1, 10)
+    loads.load_trades(store, raw.where(day < "2023-06-01"), rules, levels=["1d"])
+    written = _stored_rows(spark, store, "trades")
+    store.compact_trades()
+    assert _stored_rows(spark, store, "trades") == 2 * written == 2 * store.read_trades().count()
+    store.compact_trades()
+    assert _stored_rows(spark, store, "trades") == 2 * written
+    loads.load_trades(store, raw.where(day.between("2023-06-01", "2023-06-05")), rules, levels=["1d"])
+    added = _stored_rows(spark, store, "trades") - 2 * written
+    store.compact_trades()
+    assert added > 0 and _stored_rows(spark, store, "trades") == 2 * (written + added) == 2 * store.read_trades().count()
+
+
+def test_late_live_trades_of_loaded_days_show_at_once(spark):
+    from ticklake.streaming.trade_stream import micro_batch_writer
+
+    raw, rules = catalog.trade_prints(spark, SMALL), catalog.symbol_rules(spark, SMALL)
+    late_day = loads.clock.market_date_of_ns("sip_timestamp") < loads.clock.file_day("file_name")
+    name = raw.where(late_day).orderBy("file_name").first().file_name
+    late = raw.where(late_day & (F.col("file_name") == name))
+    store, fresh = stored_queries.new_store(spark, "live"), stored_queries.new_store(spark, "files")
+    loads.load_trades(store, raw.where(F.col("file_name") < name), rules, levels=["1d"])
+    before = store.read_trades().count()
+    micro_batch_writer(store, rules, "feed", ["1d"])(late, 0)
+    assert store.read_trades().count() == before + late.count()
+    loads.load_trades(store, raw.where(F.col("file_name") <= name), rules, levels=["1d"])
+    loads.load_trades(fresh, raw.where(F.col("file_name") <= name), rules, levels=["1d"])
+    for read in (lambda s: s.read_trades().drop("load", "conditions"), lambda s: s.read_bars("1d")):
+        assert_same_rows(*[spark_rows(read(s)) for s in (store, fresh)])

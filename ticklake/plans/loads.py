@@ -17,9 +17,7 @@ One job, for a bounded number of files at a time:
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import date
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +25,10 @@ from ticklake.functions import clock
 from ticklake.functions import trade_fields as tf
 from ticklake.functions.symbols import SymbolRules
 from ticklake.operators import bars, tickers, trades
-from ticklake.sources.store import FILE, TICKERS, TRADES, Entry, Store, load_id
+from ticklake.sources.store import FILE, TICKERS, TRADES, Store, load_id, new_run
 
 #: Delivered files that one pass handles, about a year of them; a longer backfill is a sequence of passes.
+#: No raw row is kept between the steps of a pass.
 FILES_PER_PASS = 250
 
 
@@ -53,9 +52,11 @@ def _passes(files: list[str], at_once: int | None) -> list[list[str]]:
     return [files[i : i + step] for i in range(0, len(files), step)]
 
 
-def _log_files(store: Store, relation: str, files: list[str], loads: dict[str, str]) -> None:
+def _log_files(store: Store, relation: str, files: list[str], run: str) -> None:
     """Logs files as loaded; one without rows counts too, so that it isn't opened again."""
-    store.commit([Entry(relation, name, date.fromisoformat(name[:10]), FILE, loads.get(name, f"{name}~empty")) for name in files])
+    name = F.col("file_name")
+    columns = {"relation": F.lit(relation), "batch": name, "day": clock.file_day(name), "origin": F.lit(FILE), "load": load_id(name, run)}
+    store.commit(_names(store, files).withColumns(columns))
 
 
 def load_trades(
@@ -78,12 +79,10 @@ def load_trades(
     report = LoadReport(chosen)
     for some in _passes(chosen, files_per_pass):
         rows = raw.where(F.col("file_name").isin(some)).withColumn("batch", F.col("file_name"))
-        loads = {}
-        for batch, load, reason, n in store_rows(store, rows, rules, levels):
-            loads[batch] = load
-            if reason:
-                report.rejected[batch, reason] = n
-        _log_files(store, TRADES, some, loads)
+        run = store_rows(store, rows, rules, levels)
+        rejected = store.read_quarantine(run).groupBy("file_name", "reason").count()
+        report.rejected |= {(r.file_name, r.reason): r["count"] for r in rejected.collect()}
+        _log_files(store, TRADES, some, run)
     return report
 
 
@@ -91,29 +90,23 @@ def _names(store: Store, files: list[str]) -> DataFrame:
     return store.spark.createDataFrame([(f,) for f in files], "file_name string")
 
 
-def store_rows(store: Store, raw: DataFrame, rules: SymbolRules, levels: list[str] | None = None) -> list[tuple[str, str, str | None, int]]:
-    """Stores raw trade rows that carry a ``batch`` column, as one new load per batch that isn't logged yet.
+def store_rows(store: Store, raw: DataFrame, rules: SymbolRules, levels: list[str] | None = None) -> str:
+    """Stores raw trade rows that carry a ``batch`` column, as one new load per batch that isn't logged yet; returns their run.
 
-    Returns (batch, load, reason, rows) for all rows; reason is None for valid
-    ones.  The raw rows are parsed once and kept until trades and quarantine
-    are written; blocks of a lost executor are parsed again.
+    The raw rows are read once for the quarantine and once for the trades, so
+    that none has to be kept on the executors however many there are.
     """
-    levels = bars.LEVEL_NAMES if levels is None else levels
-    rows = raw.withColumns({"load": load_id(F.col("batch")), "reason": tf.invalid_reason()}).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = [tuple(r) for r in rows.groupBy("batch", "load", "reason").count().collect()]
-        if any(reason for _, _, reason, _ in counts):
-            store.write_quarantine(rows.where(F.col("reason").isNotNull()))
-        valid = rows.where(F.col("reason").isNull())
-        store.write_trades(trades.drop_test_symbols(trades.normalize(valid, ("load",)), rules))
-    finally:
-        rows.unpersist()
-    refresh_bars(store, sorted({load for _, load, _, _ in counts}), levels)
-    return counts
-
-
-def refresh_bars(store: Store, loads: list[str], levels: list[str] | None = None) -> None:
-    """Adds partial bar state of the given loads, from their stored trades alone.
+    run = new_run()
+    rows = raw.withColumns({"load": load_id(F.col("batch"), run), "reason": tf.invalid_reason()})
+    store.write_quarantine(rows.where(F.col("reason").isNotNull()))
+    valid = rows.where(F.col("reason").isNull())
+    store.write_trades(trades.drop_test_symbols(trades.normalize(valid, ("load",)), rules))
+    refresh_bars(store, run, bars.LEVEL_NAMES if levels is None else levels)
+    return run
+
+
+def refresh_bars(store: Store, run: str, levels: list[str] | None = None) -> None:
+    """Adds partial bar state of the loads of a run, from their stored trades alone.
 
     The first level is aggregated from the trades; each further level from the
     stored state of the level below.  Partition filters keep all other loads
@@ -123,9 +116,9 @@ def refresh_bars(store: Store, loads: list[str], levels: list[str] | None = None
     for name in bars.LEVEL_NAMES if levels is None else levels:
         level = bars.level(name)
         if child is None:
-            state = bars.state_from_trades(trades.eligible(store.read_trades(loads)), level, ("load",))
+            state = bars.state_from_trades(trades.eligible(store.read_trades(run)), level, ("load",))
         else:
-            state = bars.rollup(store.read_state(child.name, loads).select("load", *bars.BAR_STATE_COLUMNS), child, level, ("load",))
+            state = bars.rollup(store.read_state(child.name, run).select("load", *bars.BAR_STATE_COLUMNS), child, level, ("load",))
         store.write_state(name, state)
         child = level
 
@@ -137,9 +130,8 @@ def load_tickers(
     names = raw.select("file_name") if files is None else _names(store, files)
     chosen = _files(store, names, TICKERS, replace)
     for some in _passes(chosen, files_per_pass):
-        loads = {r.file_name: r.load for r in _names(store, some).withColumn("load", load_id(F.col("file_name"))).collect()}
-        named = F.create_map(*[F.lit(x) for pair in loads.items() for x in pair])
+        run = new_run()
         rows = tickers.with_snapshot_day(raw.where(F.col("file_name").isin(some)), "ts")
-        store.write_tickers(rows.where(~rules.on_day("ticker", "ts")).withColumn("load", named[F.col("file_name")]))
-        _log_files(store, TICKERS, some, loads)
+        store.write_tickers(rows.where(~rules.on_day("ticker", "ts")).withColumn("load", load_id(F.col("file_name"), run)))
+        _log_files(store, TICKERS, some, run)
     return LoadReport(chosen)

@@ -20,7 +20,7 @@ from ticklake.plans import catalog, loads
 from ticklake.plans.bar_queries import BARS_1D_SQL, BARS_1M_SQL
 from ticklake.plans.sql_common import BUCKET_SQL, ELIGIBLE_PREFIX, NONTEST_PREFIX, bars_sql
 from ticklake.schemas import BAR_COLUMNS, BAR_STATE_COLUMNS
-from ticklake.sources.store import FILE, TRADES, Entry, Store
+from ticklake.sources.store import FILE, TRADES, Store
 
 
 def new_store(spark: SparkSession, label: str) -> Store:
@@ -150,7 +150,7 @@ def merge_late_trades(spark: SparkSession, root: str) -> DataFrame:
     for name, some in (("on_time", on_time), ("late", ~on_time)):
         load = f"{name}~{name}"
         store.write_state("1m", bars.state_from_trades(eligible.where(some).withColumn("load", F.lit(load)), minute, ("load",)))
-        store.commit([Entry(TRADES, name, None, FILE, load)])
+        store.commit(spark.createDataFrame([(TRADES, name, None, FILE, load)], "relation string, batch string, day date, origin string, load string"))
     return store.read_bars("1m")
 
 

@@ -2,16 +2,15 @@
 
 Spark's CSV reader binds a schema by position and takes one header for all
 files read together, so files whose headers differ in column order would be
-misread.  These scans read each file's first line (one-row jobs that stop after
-the header, run concurrently), group files by header, read each group with its header
-as text columns, select the declared columns by name and cast them to their
+misread.  These scans read the first lines of all files in one job, group files
+by header, read each group with its header as text columns, select the declared columns by name and cast them to their
 declared types, and union the groups by name.  The file name comes from the
 scan's file metadata.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,31 +18,20 @@ from pyspark.sql import functions as F
 from ticklake.schemas import NULLABLE_TICKER_COLUMNS, RAW_TICKER_SCHEMA, RAW_TRADE_SCHEMA
 
 
-# Header reads submitted at once; each is a one-row job, so they mostly wait
-# on scheduling and file opens rather than on executors.
-HEADER_READERS = 32
-
-
 def file_headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, ...]]:
-    """First line of each file, split into column names.
+    """First line of each gzipped file, split into column names; files without a line are left out.
 
-    Each read is a one-row job that stops after the first line; the jobs run
-    concurrently, so a backfill of thousands of files is not a sequence of
-    thousands of round trips.
+    One job reads them all.  A gzipped file can't be split, so each is one
+    partition, in the order of ``paths``, and its task stops after one line.
+    No DataFrame source can stop within a file, hence the RDD.
     """
-
-    def first_line(path: str):
-        rows = spark.read.text(path).limit(1).collect()
-        return path, (rows[0][0] if rows else None)
-
-    headers = {}
     if not paths:
-        return headers
-    with ThreadPoolExecutor(max_workers=min(HEADER_READERS, len(paths))) as pool:
-        for path, line in pool.map(first_line, paths):
-            if line is not None:
-                headers[path] = tuple(c.strip().strip('"') for c in line.split(","))
-    return headers
+        return {}
+    lines = spark.sparkContext.textFile(",".join(paths), 1)
+    if lines.getNumPartitions() != len(paths):
+        raise ValueError("delivered files must be gzipped, with names that hold no comma or wildcard")
+    first = lines.mapPartitionsWithIndex(lambda i, rows: ((i, row) for row in islice(rows, 1))).collect()
+    return {paths[i]: tuple(c.strip().strip('"') for c in line.split(",")) for i, line in first}
 
 
 def _read_groups(spark: SparkSession, paths: list[str], schema, options: dict) -> DataFrame | None:

@@ -19,32 +19,31 @@ write to a table at the same time.
 ``log/part=P``
     One row per finished load or compaction.
 
-Loads only ever add files, and readers take the rows of live loads alone.  A
-load is live once it is in the log, which happens after all its rows are
-written, and as long as no later load of the same batch follows.  So a
-reloaded file replaces all its earlier rows in every table at once, whatever
-dates they fall on, and an interrupted load leaves nothing that can be seen.
-A day that arrived by stream stays live until the day's own file is loaded.
-
-A compaction writes the rows of all live loads of one folder again, merged,
-and logs which loads it folded.  Readers use the newest compaction whose loads
-are all still live, plus the loads it doesn't hold.  After one of them is
-replaced, they go back to the loads' own rows until the next compaction.
+Loads only ever add files, and readers take the rows of live loads alone, by a
+join with the log.  A load is live once it is in the log, which happens after
+all its rows are written, and as long as no later load of the same batch
+follows.  So a reloaded file replaces all its earlier rows in every table at
+once, whatever dates they fall on, and an interrupted load leaves nothing that
+can be seen.  A day that arrived by stream stays live until the day's own file
+is loaded.
+
+A compaction merges the rows of those live loads that none has merged yet, and
+logs them.  Readers then take its rows instead, until one of its loads is
+replaced; they go back to the loads' own rows until the next compaction.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from dataclasses import astuple, dataclass, field
-from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from ticklake.operators import bars
+from ticklake.plans.catalog import ensure_checkpoint_dir
 from ticklake.schemas import BAR_STATE_COLUMNS, RAW_TICKER_SCHEMA, RAW_TRADE_SCHEMA, TRADE_SCHEMA
 
 TRADES, TICKERS = "trades", "tickers"
@@ -66,24 +65,18 @@ _STATE_TYPES = {
 _PARTITION_TYPES = {"day": "date", "month": "date", "year": "int"}
 
 
-@dataclass(frozen=True)
-class Entry:
-    """A row of the log: a load of one batch, or a compaction of one folder with the loads it folded."""
+#: One row per load of a batch, and one per load that a compaction of a folder merged (``folded``).
+LOG_SCHEMA = "relation string, batch string, day date, origin string, load string, folded string, committed_at timestamp"
 
-    relation: str
-    batch: str
-    day: date | None
-    origin: str
-    load: str
-    folded: list[str] = field(default_factory=list)
 
+def new_run() -> str:
+    """A name for loads written together, never used before."""
+    return uuid.uuid4().hex[:12]
 
-LOG_SCHEMA = "relation string, batch string, day date, origin string, load string, folded array<string>, committed_at timestamp"
 
-
-def load_id(batch: Column) -> Column:
-    """A new load's name for each batch, never used before; it ends in their common run."""
-    return F.concat(batch, F.lit(f"~{uuid.uuid4().hex[:12]}"))
+def load_id(batch: Column, run: str) -> Column:
+    """The name of a batch's load within a run."""
+    return F.concat(batch, F.lit(f"~{run}"))
 
 
 def _run(load: Column) -> Column:
@@ -118,39 +111,48 @@ class Store:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def _rows(self, folder: str, schema: StructType, relation: str, loads: list[str] | None = None) -> DataFrame:
-        """Rows of the live loads, or of the given ones, whose runs alone are read."""
-        loads = self._readable_loads(folder, set(self._live_loads(relation))) if loads is None else loads
-        runs = sorted({load.rpartition("~")[2] for load in loads})
-        return self._scan(folder, StructType([*schema.fields, _RUN])).where(F.col("run").isin(runs) & F.col("load").isin(loads)).drop("run", "part")
+    def _rows(self, folder: str, schema: StructType, relation: str, run: str | None = None) -> DataFrame:
+        """Rows of the live loads, or those of one run, finished or not; other runs stay unread."""
+        rows = self._scan(folder, StructType([*schema.fields, _RUN]))
+        chosen = rows.join(self._readable(folder, relation), ["run", "load"], "left_semi") if run is None else rows.where(F.col("run") == run)
+        return chosen.select(*[f.name for f in schema.fields])
 
     # ------------------------------------------------------------ log
 
-    def commit(self, entries: list[Entry]) -> None:
-        """Makes finished loads visible, all at once."""
-        columns = LOG_SCHEMA.rpartition(", ")[0]
-        rows = self.spark.createDataFrame([astuple(e) for e in entries], columns).withColumn("committed_at", F.current_timestamp())
+    def commit(self, loads: DataFrame) -> None:
+        """Makes finished loads visible, all at once: columns ``relation, batch, day, origin, load`` and, for a compaction, ``folded``."""
+        folded = F.col("folded") if "folded" in loads.columns else F.lit(None).cast("string")
+        rows = loads.select("relation", "batch", "day", "origin", "load", folded.alias("folded"), F.current_timestamp().alias("committed_at"))
         rows.coalesce(1).write.parquet(self._new_part("log"))
 
-    def _live_loads(self, relation: str) -> dict[str, date | None]:
-        """Loads whose rows count, with the day each covers from its own file (null for streamed rows)."""
-        log = self._scan("log", LOG_SCHEMA).where((F.col("relation") == relation) & (F.col("origin") != COMPACTION))
-        latest = log.groupBy("batch").agg(F.max(F.struct("committed_at", "load", "origin", "day")).alias("last")).select("last.*").collect()
-        delivered = {r.day for r in latest if r.origin == FILE}
-        return {r.load: r.day if r.origin == FILE else None for r in latest if r.origin == FILE or r.day not in delivered}
-
-    def _readable_loads(self, folder: str, live: set[str]) -> list[str]:
-        """What to read of a folder: the newest compaction of live loads alone, and all live loads beside it."""
-        written = self._scan("log", LOG_SCHEMA).where((F.col("batch") == folder) & (F.col("origin") == COMPACTION))
-        for r in written.orderBy(F.desc("committed_at")).collect():
-            if live.issuperset(r.folded):
-                return [r.load, *sorted(live.difference(r.folded))]
-        return sorted(live)
+    def _latest(self, relation: str, compactions: bool = False) -> DataFrame:
+        """Log rows of the last load of each batch, or of the last compaction of its name."""
+        wanted = (F.col("relation") == relation) & ((F.col("origin") == COMPACTION) == compactions)
+        place = F.struct("committed_at", "load")
+        last = F.max(place).over(Window.partitionBy("batch"))
+        return self._scan("log", LOG_SCHEMA).where(wanted).withColumn("last", last).where(place == F.col("last"))
+
+    def _live(self, relation: str) -> DataFrame:
+        """Loads whose rows count; streamed ones only while their day's own file isn't loaded."""
+        delivered = F.max(F.col("origin") == FILE).over(Window.partitionBy("day"))
+        return self._latest(relation).withColumn("delivered", delivered).where((F.col("origin") == FILE) | F.col("day").isNull() | ~F.col("delivered"))
+
+    def _merged(self, folder: str, live: DataFrame) -> DataFrame:
+        """Live loads that a compaction of live loads alone holds, with its name."""
+        folds = self._latest(folder, compactions=True).select(F.col("load").alias("holder"), F.col("folded").alias("load"))
+        whole = F.min(F.col("alive").isNotNull()).over(Window.partitionBy("holder"))
+        checked = folds.join(live.select("load", F.lit(True).alias("alive")), "load", "left").withColumn("whole", whole)
+        return checked.where("whole").select("load", "holder")
+
+    def _readable(self, folder: str, relation: str) -> DataFrame:
+        """What to read of a folder: ``run`` and ``load`` of compactions, and of live loads beside them."""
+        live = self._live(relation)
+        held = live.select("load").join(self._merged(folder, live), "load", "left").select(F.coalesce("holder", "load").alias("load"))
+        return held.select(_run(F.col("load")).alias("run"), "load").distinct()
 
     def loaded_days(self, relation: str) -> DataFrame:
         """Days whose own delivered file is loaded; streamed rows alone don't make a day loaded."""
-        days = {(day,) for day in self._live_loads(relation).values() if day}
-        return self.spark.createDataFrame(sorted(days), "day date")
+        return self._live(relation).where((F.col("origin") == FILE) & F.col("day").isNotNull()).select("day").distinct()
 
     # ------------------------------------------------------------ trades
 
@@ -159,19 +161,18 @@ class Store:
         columns = [f.name for f in TRADE_SCHEMA.fields]
         self._append(TRADES, trades.select(*columns, "load"), ["trade_date"], ["ticker", "ts_ns", "seqnum"])
 
-    def read_trades(self, loads: list[str] | None = None) -> DataFrame:
-        """Live trades, or those of the given loads, finished or not."""
-        schema = StructType([*TRADE_SCHEMA.fields, _LOAD])
-        return self._rows(TRADES, schema, TRADES, loads).select(*[f.name for f in TRADE_SCHEMA.fields], "load")
+    def read_trades(self, run: str | None = None) -> DataFrame:
+        """Live trades, or those of one run, finished or not."""
+        return self._rows(TRADES, StructType([*TRADE_SCHEMA.fields, _LOAD]), TRADES, run)
 
     def write_quarantine(self, rejected: DataFrame) -> None:
         """Stores raw trade rows with their ``file_name``, ``reason`` and ``load``."""
         self._append("quarantine", rejected.select(*[f.name for f in RAW_TRADE_SCHEMA.fields], "file_name", "reason", "load"), [], ["file_name"])
 
-    def read_quarantine(self) -> DataFrame:
-        """Rejected raw trade rows with their ``file_name`` and ``reason``."""
+    def read_quarantine(self, run: str | None = None) -> DataFrame:
+        """Rejected raw trade rows of live loads, or of one run, with their ``file_name``, ``reason`` and ``load``."""
         named = [StructField("file_name", StringType()), StructField("reason", StringType())]
-        return self._rows("quarantine", StructType([*RAW_TRADE_SCHEMA.fields, *named, _LOAD]), TRADES).drop("load")
+        return self._rows("quarantine", StructType([*RAW_TRADE_SCHEMA.fields, *named, _LOAD]), TRADES, run)
 
     # ------------------------------------------------------------ tickers
 
@@ -193,13 +194,19 @@ class Store:
         time = [part.alias(lv.partition)] if part is not None else []
         self._append(f"state/{level}", state.select(*BAR_STATE_COLUMNS, *time, "load"), [lv.partition] if time else [], ["ticker", "ts"])
 
-    def read_state(self, level: str, loads: list[str] | None = None) -> DataFrame:
-        """Live partial state of a level, or that of the given loads, finished or not."""
+    def read_state(self, level: str, run: str | None = None) -> DataFrame:
+        """Live partial state of a level, or that of one run, finished or not."""
+        return self._rows(f"state/{level}", self._state_schema(level), TRADES, run)
+
+    def _all_state(self, level: str) -> DataFrame:
+        return self._scan(f"state/{level}", StructType([*self._state_schema(level).fields, _RUN]))
+
+    @staticmethod
+    def _state_schema(level: str) -> StructType:
         lv = bars.level(level)
         types = {**_STATE_TYPES, "ts": "timestamp" if lv.intraday else "date"}
         columns = [f"{c} {types[c]}" for c in BAR_STATE_COLUMNS] + ([f"{lv.partition} {_PARTITION_TYPES[lv.partition]}"] if lv.partition else [])
-        schema = StructType.fromDDL(", ".join(columns)).add(_LOAD)
-        return self._rows(f"state/{level}", schema, TRADES, loads)
+        return StructType.fromDDL(", ".join(columns)).add(_LOAD)
 
     def read_bars(self, level: str) -> DataFrame:
         """Finished bars of a level: partial rows of all live loads merged."""
@@ -208,29 +215,47 @@ class Store:
     # ------------------------------------------------------------ compaction
 
     def compact_state(self, level: str) -> None:
-        """Writes a level's live state again with one row per key and makes readers use it."""
+        """Merges a level's state of all loads since the last compaction into one row per key."""
 
-        def write(load: str, loads: list[str]) -> None:
-            merged = bars.merge_state(self.read_state(level, loads).select(*BAR_STATE_COLUMNS))
+        def write(fresh: DataFrame, load: str) -> None:
+            merged = bars.merge_state(self._all_state(level).join(fresh, ["run", "load"], "left_semi").select(*BAR_STATE_COLUMNS))
             self.write_state(level, merged.withColumn("load", F.lit(load)))
 
         self._compact(f"state/{level}", write)
 
     def compact_trades(self) -> None:
-        """Writes the live trades of many small loads again in larger files, every row as it is."""
-        self._compact(TRADES, lambda load, loads: self.write_trades(self.read_trades(loads).withColumn("load", F.lit(load))))
+        """Writes the trades of all loads since the last compaction again in larger files, every row as it is."""
+
+        def write(fresh: DataFrame, load: str) -> None:
+            rows = self._scan(TRADES, StructType([*TRADE_SCHEMA.fields, _LOAD, _RUN])).join(fresh, ["run", "load"], "left_semi")
+            self.write_trades(rows.withColumn("load", F.lit(load)))
+
+        self._compact(TRADES, write)
 
     def compact(self) -> None:
-        """Compacts the trades and the bar state of all levels."""
+        """Compacts the trades and the bar state of all levels; does nothing where nothing was loaded since."""
         self.compact_trades()
         for level in bars.LEVEL_NAMES:
             self.compact_state(level)
 
-    def _compact(self, folder: str, write: Callable[[str, list[str]], None]) -> None:
-        """Loads that finish while ``write`` runs are not among those it reads, nor among the folded ones."""
-        live, load = set(self._live_loads(TRADES)), f"compacted~{uuid.uuid4().hex[:12]}"
-        write(load, self._readable_loads(folder, live))
-        self.commit([Entry(TRADES, folder, None, COMPACTION, load, sorted(live))])
+    def _compact(self, folder: str, write: Callable[[DataFrame, str], None]) -> None:
+        """Merges the live loads that no compaction holds.
+
+        Their names are fixed first, so that loads that finish meanwhile are
+        neither read nor logged as merged.  Of two compactions that run at the
+        same time, which have the same number, the later one counts.
+        """
+        ensure_checkpoint_dir(self.spark)
+        live = self._live(TRADES)
+        fresh = live.select("load").join(self._merged(folder, live), "load", "left_anti").select(_run(F.col("load")).alias("run"), "load").checkpoint()
+        if fresh.isEmpty():
+            return
+        number = self._latest(folder, compactions=True).select("batch").distinct().count()
+        batch = f"{folder}#{number}"
+        load = f"{batch}~{new_run()}"
+        write(fresh, load)
+        named = {"relation": folder, "batch": batch, "origin": COMPACTION, "load": load}
+        self.commit(fresh.select(F.col("load").alias("folded")).withColumns({"day": F.lit(None).cast("date"), **{k: F.lit(v) for k, v in named.items()}}))
 
     # ------------------------------------------------------------ SQL
 

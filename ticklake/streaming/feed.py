@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, ShortType, StringType, StructField, StructType
 
+from ticklake.streaming.trade_stream import delivery_name
+
 FEED_SCHEMA = StructType(
     [
         StructField("ev", StringType()),
@@ -48,8 +50,8 @@ def feed_messages(spark: SparkSession, directory: str, max_files_per_trigger: in
 
 
 def messages_to_raw_rows(messages: DataFrame) -> DataFrame:
-    """Trade messages as raw trade rows; ``file_name`` names the feed file the message came in."""
-    trades = messages.where(F.col("ev") == TRADE_EVENT)
+    """Trade messages as raw trade rows; ``file_name`` names the feed file the message came in, after the day on which it arrived."""
+    trades = messages.where(F.col("ev") == TRADE_EVENT).withColumn("feed_file", F.col("_metadata.file_name"))
     conditions = F.when(F.col("c").isNotNull(), F.concat(F.lit("["), F.array_join("c", ","), F.lit("]")))
     return trades.select(
         F.col("sym").alias("ticker"),
@@ -65,5 +67,5 @@ def messages_to_raw_rows(messages: DataFrame) -> DataFrame:
         F.col("z").alias("tape"),
         F.col("r").alias("trf_id"),
         F.col("f").alias("trf_timestamp"),
-        F.col("_metadata.file_name").alias("file_name"),
+        delivery_name("feed_file").alias("file_name"),
     )
