@@ -49,7 +49,7 @@ ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)example|sample|placeholder|changeme|dummy",
     r"(?i)0123456789|abcdefghij",
-    r"^/?([a-z0-9_-]+/)+[a-z0-9_-]*$",
+    r"^/?(?:[a-z0-9_-]++/)++[a-z0-9_-]*$",
 )
 
 
@@ -95,15 +95,18 @@ def _weight(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(0.0)
 
 
+def _overlapping_parts(value: Column, window: int = WINDOW) -> Column:
+    """Parts of a string that hold every window between them, which keeps the cost of long strings linear."""
+    step = 256
+    return F.regexp_extract_all(value, F.lit(f"(?=(.{{1,{step + window - 1}}})).{{1,{step}}}"), F.lit(1))
+
+
 def highest_window_entropy(value: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy of any ``window`` consecutive characters, in bits a character.
 
     The window slides by one character at a time, and only the counts of the
-    character that leaves and of the one that enters change the sum.  Long
-    values are taken in overlapping parts, which keeps the cost linear.
+    character that leaves and of the one that enters change the sum.
     """
-    step = 256
-    parts = F.regexp_extract_all(value, F.lit(f"(?=(.{{1,{step + window - 1}}})).{{1,{step}}}"), F.lit(1))
     count = lambda s, c: F.length(s) - F.length(F.replace(s, c, F.lit("")))
 
     def entering(total: Column, held: Column, c: Column) -> Column:
@@ -131,7 +134,7 @@ def highest_window_entropy(value: Column, window: int = WINDOW) -> Column:
         )
         return F.when(moves >= 0, F.log2(F.lit(float(window))) - slid / window)
 
-    return F.array_max(F.transform(parts, of_part))
+    return of_part(value)
 
 
 def _looks_random(value: Column) -> Column:
@@ -142,7 +145,7 @@ def _looks_random(value: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed |= value.rlike(pattern)
-    return F.when(bits.isNull() | allowed, False).otherwise(highest_window_entropy(value) >= bits)
+    return F.when(bits.isNull() | allowed, False).otherwise(F.exists(_overlapping_parts(value), lambda part: highest_window_entropy(part) >= bits))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
