@@ -19,8 +19,6 @@ from pyspark.sql.functions import arrow_udf
 FEATURES = (
     "terms", "term_density", "strongest_term", "odds_density", "summed_odds", "terms_near_you", "shouted_terms", "upper_words", "exclamations", "obfuscated",
 )
-#: Terms that a lexicon may hold, the strongest first; it is read by the driver and sent to every task.
-MAX_TERMS = 20_000
 #: Numbers of letters that start a word and stand for all its forms.
 STEMS = (4, 6)
 #: Words that address the reader, in English, German, French and Spanish.
@@ -52,7 +50,8 @@ def learn_lexicon(labelled: DataFrame, least_docs: int = 3, least_odds: float =
     """Words and stems that mark toxic texts, with their log odds.
 
     Reads columns ``text`` and ``label`` (0 or 1).  A term must occur in at
-    least ``least_docs`` toxic texts; equal texts count once.
+    least ``least_docs`` toxic texts; equal texts count once.  The driver reads the
+    lexicon and sends it to every task, so pass a bounded number of texts.
     """
     docs = labelled.where(F.col("label").isin(0, 1)).dropDuplicates(["text", "label"]).select("label", document_terms(F.col("text")).alias("terms"))
     totals = {r.label: r.n for r in docs.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -60,7 +59,7 @@ def learn_lexicon(labelled: DataFrame, least_docs: int = 3, least_odds: float =
     odds = F.log((F.col("toxic") + 0.1) / (toxic + 0.2)) - F.log((F.col("clean") + 0.1) / (clean + 0.2))
     counts = docs.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
     found = counts.where(F.col("toxic") >= least_docs).withColumn("odds", odds).where(F.col("odds") >= least_odds)
-    return {r.term: r.odds for r in found.orderBy(F.desc("odds"), "term").limit(MAX_TERMS).collect()}
+    return {r.term: r.odds for r in found.collect()}
 
 
 def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
