@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ticklake.plans.catalog import ensure_checkpoint_dir
 
 #: Text counted at a time, in bytes, up to the end of a piece.
-PART = 1 << 23
+PART = 1 << 22
 #: Bits of the filter of frequent phrases, as a power of two: 8 MB whatever the corpus holds.
 FILTER_BITS = 26
 UNKNOWN_LANGUAGE = "und"
