@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from ticklake.functions import clock
 from ticklake.functions import trade_fields as tf
 from ticklake.functions.symbols import SymbolRules
-from ticklake.operators import bars, tickers, trades
+from ticklake.operators import bars, price_sketches, tickers, trades
+from ticklake.plans.catalog import ensure_checkpoint_dir
+from ticklake.schemas import RAW_TRADE_COLUMNS
 from ticklake.sources.store import FILE, TICKERS, TRADES, Store, load_id, new_run
 
 #: Delivered files that one pass handles, about a year of them; a longer backfill is a sequence of passes.
@@ -67,12 +69,16 @@ def load_trades(
     files: list[str] | None = None,
     replace: bool = False,
     files_per_pass: int | None = FILES_PER_PASS,
+    contents: bool = False,
+    quantiles: bool = False,
 ) -> LoadReport:
     """Loads raw trade rows into trades, quarantine and bar state.
 
     ``files`` names the delivered files of ``raw``, if known, which saves a
     look at its rows.  Files of loaded days are skipped unless ``replace`` is
     set; then each takes the place of what was loaded under its name.
+    ``contents`` also stores what ``sync_trades`` compares later deliveries
+    with, ``quantiles`` price sketches for every bar.
     """
     names = raw.select("file_name") if files is None else _names(store, files)
     chosen = _files(store, names, TRADES, replace)
@@ -80,6 +86,10 @@ def load_trades(
     for some in _passes(chosen, files_per_pass):
         rows = raw.where(F.col("file_name").isin(some)).withColumn("batch", F.col("file_name"))
         run = store_rows(store, rows, rules, levels)
+        if contents:
+            store.write_contents(row_digests(rows).withColumn("load", load_id(F.col("file_name"), run)))
+        if quantiles:
+            refresh_sketches(store, run)
         rejected = store.read_quarantine(run).groupBy("file_name", "reason").count()
         report.rejected |= {(r.file_name, r.reason): r["count"] for r in rejected.collect()}
         _log_files(store, TRADES, some, run)
@@ -123,6 +133,48 @@ def refresh_bars(store: Store, run: str, levels: list[str] | None = None) -> Non
         child = level
 
 
+def refresh_sketches(store: Store, run: str) -> None:
+    """Adds price sketches of the loads of a run at all levels, the finest from their trades, each further one from the level below."""
+    child = None
+    for level in bars.LEVELS:
+        if child is None:
+            found = price_sketches.sketches_from_trades(trades.eligible(store.read_trades(run)), level, ("load",))
+        else:
+            found = price_sketches.rollup_sketches(store.read_sketches(child.name, run), child, level, ("load",))
+        store.write_sketches(level.name, found)
+        child = level
+
+
+def row_digests(raw: DataFrame) -> DataFrame:
+    """How often each raw row occurs in its file, by a digest of its thirteen columns; empty text counts as null."""
+    text = [F.col(c).cast("string") for c in RAW_TRADE_COLUMNS]
+    marked = [F.when(t.isNull() | (t == ""), F.lit("\x00")).otherwise(t) for t in text]
+    digest = F.unhex(F.md5(F.concat_ws("\x01", *marked)))
+    return raw.groupBy("file_name", digest.alias("digest")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def sync_trades(store: Store, raw: DataFrame, rules: SymbolRules, levels: list[str] | None = None) -> DataFrame:
+    """Loads those delivered files of ``raw`` that are new or hold other rows than when they were loaded.
+
+    Returns a row per file: ``file_name``, ``action`` (``loaded``,
+    ``replaced`` or ``unchanged``), ``rows_removed`` and ``rows_added``.
+    Repeated rows count each time; their order doesn't.  Files loaded without
+    ``contents`` can't be compared, so they are replaced once.
+    """
+    ensure_checkpoint_dir(store.spark)
+    now, before = row_digests(raw), store.read_contents().select("file_name", "digest", F.col("rows").alias("held"))
+    known = store.loaded_files().withColumn("known", F.lit(True))
+    both = now.join(before.join(now.select("file_name").distinct(), "file_name", "left_semi"), ["file_name", "digest"], "full")
+    change = F.coalesce("rows", F.lit(0)) - F.coalesce("held", F.lit(0))
+    totals = both.groupBy("file_name").agg(F.sum(F.greatest(-change, F.lit(0))).alias("rows_removed"), F.sum(F.greatest(change, F.lit(0))).alias("rows_added"))
+    action = F.when(F.col("known").isNull(), "loaded").when(F.col("rows_removed") + F.col("rows_added") > 0, "replaced").otherwise("unchanged")
+    report = totals.join(known, "file_name", "left").select("file_name", action.alias("action"), "rows_removed", "rows_added").checkpoint()
+    changed = [r.file_name for r in report.where(F.col("action") != "unchanged").select("file_name").collect()]
+    if changed:
+        load_trades(store, raw, rules, levels, files=changed, replace=True, contents=True)
+    return report
+
+
 def load_tickers(
     store: Store, raw: DataFrame, rules: SymbolRules, files: list[str] | None = None, replace: bool = False, files_per_pass: int | None = FILES_PER_PASS
 ) -> LoadReport:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.operators import bars
+from ticklake.operators import bars, price_sketches
 from ticklake.plans import catalog, loads
 from ticklake.plans.sql_common import ELIGIBLE_PREFIX, VALID_PREFIX, bars_sql
 from ticklake.plans.stored_queries import BUILD_BAR_CASCADE_SQL, cascade_bars, load_all, new_store
@@ -97,3 +97,45 @@ QUARANTINE_COUNTS_AFTER_INGEST_SQL = (
   FROM (SELECT * FROM trade_prints EXCEPT ALL SELECT * EXCLUDE (conds, trade_date, shares, file_date) FROM valid))
 SELECT file_name, reason, count(*) AS quarantined, count(*) AS reported FROM rejected GROUP BY ALL"""
 )
+
+
+def sync_changed_files(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in the landing folder since everything was loaded, after those files alone were loaded again.
+
+    The folder holds the redelivered files in place of the first ones.
+    """
+    raw, again, rules = catalog.trade_prints(spark, root), catalog.table(spark, root, "trade_redeliveries"), catalog.symbol_rules(spark, root)
+    store = new_store(spark, "sync")
+    loads.load_trades(store, raw, rules, contents=True)
+    return loads.sync_trades(store, latest_delivery(raw, again), rules)
+
+
+def latest_delivery(first: DataFrame, again: DataFrame) -> DataFrame:
+    """All rows of the files delivered again, and those of the first delivery of all other files."""
+    return first.join(again.select("file_name").distinct(), "file_name", "left_anti").unionByName(again)
+
+
+_RAW = "ticker, conditions, correction, exchange, id, participant_timestamp, price, sequence_number, sip_timestamp, size, tape, trf_id, trf_timestamp"
+_SAME_TEXT = _RAW.replace("ticker", "nullif(ticker, '') AS ticker").replace("conditions", "nullif(conditions, '') AS conditions").replace(" id", " nullif(id, '') AS id")
+SYNC_CHANGED_FILES_SQL = f"""
+WITH a AS (SELECT file_name, {_SAME_TEXT} FROM trade_prints),
+b AS (SELECT file_name, {_SAME_TEXT} FROM trade_redeliveries
+      UNION ALL SELECT * FROM a WHERE file_name NOT IN (SELECT file_name FROM trade_redeliveries)),
+removed AS (SELECT file_name, count(*) AS n FROM (SELECT * FROM a EXCEPT ALL SELECT * FROM b) GROUP BY ALL),
+added AS (SELECT file_name, count(*) AS n FROM (SELECT * FROM b EXCEPT ALL SELECT * FROM a) GROUP BY ALL)
+SELECT f.file_name, CASE WHEN f.file_name NOT IN (SELECT file_name FROM a) THEN 'loaded'
+    WHEN r.n IS NULL AND d.n IS NULL THEN 'unchanged' ELSE 'replaced' END AS action,
+  coalesce(r.n, 0) AS rows_removed, coalesce(d.n, 0) AS rows_added
+FROM (SELECT DISTINCT file_name FROM b) f LEFT JOIN removed r USING (file_name) LEFT JOIN added d USING (file_name)"""
+
+
+def bar_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 %, 50 % and 95 % price quantiles of every bar at all levels, from sketches stored per load."""
+    store = new_store(spark, "quantiles")
+    loads.load_trades(store, catalog.trade_prints(spark, root), catalog.symbol_rules(spark, root), levels=[], quantiles=True)
+    found = None
+    for lv in bars.LEVELS:
+        level = price_sketches.price_quantiles(store.read_sketches(lv.name), {"p05": 0.05, "p50": 0.5, "p95": 0.95})
+        rows = level.withColumn("ts", bars.ts_as_instant(lv, "ts")).select(F.lit(lv.name).alias("resolution"), "*")
+        found = rows if found is None else found.unionByName(rows)
+    return found

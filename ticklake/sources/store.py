@@ -14,6 +14,10 @@ write to a table at the same time.
     Mergeable bar state per level: 1s and 1m by New York day, 30m by month, 1d
     by year, 1mo and 1y by run only.  Each load keeps its own partial rows;
     readers merge across loads.
+``sketches/<level>/part=P/run=R/<time partition>``
+    Price sketches beside the bar state, for loads that ask for them.
+``contents/part=P/run=R``
+    A digest of every raw row of loads that may be compared with later deliveries.
 ``quarantine/part=P/run=R``
     Raw trade rows that a load rejected, with the reason.
 ``log/part=P``
@@ -174,6 +178,18 @@ class Store:
         named = [StructField("file_name", StringType()), StructField("reason", StringType())]
         return self._rows("quarantine", StructType([*RAW_TRADE_SCHEMA.fields, *named, _LOAD]), TRADES, run)
 
+    def write_contents(self, digests: DataFrame) -> None:
+        """Stores which raw rows a file held: ``file_name``, ``digest``, ``rows`` and ``load``."""
+        self._append("contents", digests.select("file_name", "digest", "rows", "load"), [], ["file_name"])
+
+    def read_contents(self) -> DataFrame:
+        """Digests of the raw rows of live loads, as far as they were stored."""
+        return self._rows("contents", StructType.fromDDL("file_name string, digest binary, rows bigint, load string"), TRADES)
+
+    def loaded_files(self) -> DataFrame:
+        """Names of the delivered trade files that are loaded."""
+        return self._live(TRADES).where(F.col("origin") == FILE).select(F.col("batch").alias("file_name"))
+
     # ------------------------------------------------------------ tickers
 
     def write_tickers(self, snapshots: DataFrame) -> None:
@@ -189,10 +205,13 @@ class Store:
 
     def write_state(self, level: str, state: DataFrame) -> None:
         """Stores partial bar state that carries a ``load`` column."""
+        self._write_level("state", level, state.select(*BAR_STATE_COLUMNS, "load"))
+
+    def _write_level(self, folder: str, level: str, rows: DataFrame) -> None:
         lv = bars.level(level)
         part = bars.partition_value(lv, "ts")
-        time = [part.alias(lv.partition)] if part is not None else []
-        self._append(f"state/{level}", state.select(*BAR_STATE_COLUMNS, *time, "load"), [lv.partition] if time else [], ["ticker", "ts"])
+        dated = rows if part is None else rows.withColumn(lv.partition, part)
+        self._append(f"{folder}/{level}", dated, [] if part is None else [lv.partition], ["ticker", "ts"])
 
     def read_state(self, level: str, run: str | None = None) -> DataFrame:
         """Live partial state of a level, or that of one run, finished or not."""
@@ -212,6 +231,16 @@ class Store:
         """Finished bars of a level: partial rows of all live loads merged."""
         return bars.read_bars(self.read_state(level).select(*BAR_STATE_COLUMNS))
 
+    def write_sketches(self, level: str, sketches: DataFrame) -> None:
+        """Stores price sketches that carry a ``load`` column."""
+        self._write_level("sketches", level, sketches.select("ticker", "ts", "count", "sketch", "load"))
+
+    def read_sketches(self, level: str, run: str | None = None) -> DataFrame:
+        """Live price sketches of a level, several per bar possible, or those of one run."""
+        ts = "timestamp" if bars.level(level).intraday else "date"
+        schema = StructType.fromDDL(f"ticker string, ts {ts}, count bigint, sketch binary, load string")
+        return self._rows(f"sketches/{level}", schema, TRADES, run)
+
     # ------------------------------------------------------------ compaction
 
     def compact_state(self, level: str) -> None:
