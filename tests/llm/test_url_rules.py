@@ -1,7 +1,7 @@
 import re
 
 from ticklake.llm.queries import SITES
-from ticklake.llm.url_rules import host_rule, judge_urls, word_rule
+from ticklake.llm.url_rules import host_rule, judge_urls, rules_from_table, word_rule
 
 PLAIN = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 
@@ -40,3 +40,15 @@ def test_no_rules_and_empty_table(spark):
     assert judge_urls(pages, (), ()).where("verdict = 'allow' and rule is null").count() == 3
     assert judge_urls(pages, (host_rule("block", "net/"),), (word_rule("x"),)).where("verdict = 'block'").count() == 1
     assert judge_urls(pages.limit(0), SITES).count() == 0
+
+
+def test_thousands_of_rules_from_a_table(spark):
+    rows = [("block" if i % 2 else "allow", f"site{i}.net/", None) for i in range(3000)] + [(None, None, f"bad{i} word") for i in range(500)] + [(None, None, None)]
+    rules = rules_from_table(spark.createDataFrame(rows, "verdict string, site string, words string"))
+    assert len(rules) == 3500
+    urls = [f"http://www.site{i}.net/x" for i in range(0, 3100)] + [f"http://x.org/bad{i}-word/" for i in range(0, 600)]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), rules, ()).collect()
+    for r in found:
+        i = r.page_id
+        blocked = i % 2 == 1 and i < 3000 if i < 3100 else i - 3100 < 500
+        assert (r.verdict == "block") == blocked and (r.rule is not None) == (i < 3000)

@@ -170,8 +170,10 @@ def detected_language(text: Column, model: LanguageModel) -> Column:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the rows whose language is ``und``: no text, or no letter in it.
+    """``docs`` without the rows whose language can't be told; all columns are kept.
 
-    Ambiguous texts stay, since they do have a language.  All columns are kept.
+    These are null texts, texts without a letter, and those whose best two
+    codewords are about equally near, such as a lone ``De.``.
     """
-    return docs.where(detected_language(F.col("text"), model)["lang_pred"] != UNDETERMINED)
+    found = detected_language(F.col("text"), model)
+    return docs.withColumn("_found", found).where((F.col("_found.lang_pred") != UNDETERMINED) & ~F.col("_found.ambiguous")).drop("_found")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +52,16 @@ UNWANTED = tuple(
 )
 
 
+def rules_from_table(rules: DataFrame) -> tuple[UrlRule, ...]:
+    """Rules kept as data: rows with a ``verdict`` and ``site`` give host rules, rows with ``words`` (separated by spaces) block them.
+
+    Rows with neither are left out.  Rules are configuration: the driver reads
+    them and hands every task the index.
+    """
+    rows = rules.select("verdict", "site", "words").distinct().collect()
+    return tuple(host_rule(r.verdict, r.site) if r.site else word_rule(*r.words.split()) for r in rows if (r.site and r.verdict) or (r.words or "").split())
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -65,20 +77,29 @@ def _tokens(address: Column) -> Column:
     return F.array_distinct(F.filter(F.split(_lower(address), "[^a-z0-9]+"), lambda t: t != ""))
 
 
+def _looked_up(token: Column, entries: dict[str, object], schema: str) -> Column:
+    """The entry of a token, null if it has none, from a hash table of a few entries a slot."""
+    slots = [{} for _ in range(max(1, len(entries) // 4))]
+    for name, entry in entries.items():
+        slots[zlib.crc32(name.encode()) % len(slots)][name] = entry
+    table = F.from_json(F.lit(json.dumps(slots)), f"array<map<string, {schema}>>")
+    return F.try_element_at(F.get(table, (F.crc32(token) % len(slots)).cast("int")), token)
+
+
 def token_frequencies(addresses: DataFrame, rules: tuple[UrlRule, ...]) -> dict[str, int]:
     """In how many addresses each literal token of the rules occurs."""
-    wanted = sorted({t for rule in rules for t in rule.tokens})
-    held = F.explode(F.array_intersect(_tokens(F.col("address")), F.array(*map(F.lit, wanted)))).alias("token")
+    wanted = {t: True for rule in rules for t in rule.tokens}
+    held = F.explode(F.filter(_tokens(F.col("address")), lambda t: _looked_up(t, wanted, "boolean").isNotNull())).alias("token")
     return {r.token: r.n for r in addresses.select(held).groupBy("token").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def _rule_index(rules: tuple[UrlRule, ...], frequencies: dict[str, int]) -> Column:
-    """Map from a token to the rules that have it as their rarest one."""
-    by_token: dict[str, list[UrlRule]] = {}
+def _rules_of(token: Column, rules: tuple[UrlRule, ...], frequencies: dict[str, int]) -> Column:
+    """The rules that have a token as their rarest one."""
+    by_token: dict[str, list[dict]] = {}
     for rule in rules:
-        by_token.setdefault(min(rule.tokens, key=lambda t: (frequencies.get(t, 0), t)), []).append(rule)
-    entry = lambda r: F.struct(F.lit(r.pattern).alias("pattern"), F.lit(r.verdict).alias("verdict"), F.lit(r.site).cast("string").alias("site"))
-    return F.create_map(*[c for token, held in by_token.items() for c in (F.lit(token), F.array(*map(entry, held)))])
+        rarest = min(rule.tokens, key=lambda t: (frequencies.get(t, 0), t))
+        by_token.setdefault(rarest, []).append({"pattern": rule.pattern, "verdict": rule.verdict, "site": rule.site})
+    return _looked_up(token, by_token, "array<struct<pattern: string, verdict: string, site: string>>")
 
 
 def judge_urls(pages: DataFrame, sites: tuple[UrlRule, ...], unwanted: tuple[UrlRule, ...] = UNWANTED) -> DataFrame:
@@ -96,8 +117,8 @@ def judge_urls(pages: DataFrame, sites: tuple[UrlRule, ...], unwanted: tuple[Url
     addresses = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("address", F.concat("host", "path"))
     if not rules:
         return addresses.select("page_id", "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(ALLOW).alias("verdict"))
-    index = _rule_index(rules, token_frequencies(addresses, rules))
-    fetched = F.flatten(F.filter(F.transform(_tokens(F.col("address")), lambda t: F.try_element_at(index, t)), lambda found: found.isNotNull()))
+    frequencies = token_frequencies(addresses, rules)
+    fetched = F.flatten(F.filter(F.transform(_tokens(F.col("address")), lambda t: _rules_of(t, rules, frequencies)), lambda found: found.isNotNull()))
     fitting = addresses.withColumn("fitting", F.filter(fetched, lambda r: F.rlike(F.col("address"), r.pattern)))
     named = F.filter("fitting", lambda r: r.site.isNotNull())
     longest = F.array_max(F.transform(named, lambda r: F.struct(F.length(r.site).alias("n"), r.site.alias("site"), r.verdict.alias("verdict"))))
