@@ -9,7 +9,7 @@ from ticklake.plans.catalog import new_work_dir, table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents in no language: those without text or without a letter.
+    """Drops documents in no language: those without a letter, or whose language can't be told.
 
     The model learns from the languages that the documents themselves state.
     """
