@@ -111,9 +111,11 @@ def _count(docs: DataFrame, size: int, least: int, frequent: np.ndarray | None)
     if size == 1:
         total = F.explode(F.array(F.struct("next", "n"), F.struct(F.lit("").alias("next"), "n"))).alias("x")
         merged = merged.select("lang", "prefix", total).select("lang", "prefix", "x.*")
-    counts = merged.groupBy("lang", "prefix", "next").agg(F.sum("n").alias("f"))
-    phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next")).alias("phrase")
-    return counts.where((F.col("f") >= least) | (F.col("next") == "")).select("lang", phrase, F.lit(size).alias("size"), "f").checkpoint()
+    # one short key makes for smaller rows; no word holds a line feed
+    counts = merged.groupBy(F.concat_ws("\n", "prefix", "next", "lang").alias("key")).agg(F.sum("n").alias("f"))
+    prefix, following, lang = (F.split("key", "\n", 3)[i] for i in range(3))
+    phrase = F.when(prefix == "", following).otherwise(F.concat_ws(" ", prefix, following)).alias("phrase")
+    return counts.where((F.col("f") >= least) | (following == "")).select(lang.alias("lang"), phrase, F.lit(size).alias("size"), "f").checkpoint()
 
 
 def _filter_of(phrases: DataFrame) -> np.ndarray:
