@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,6 +16,8 @@ from pyspark.sql.functions import arrow_udf
 CHUNK = 1 << 16
 #: Compiled states kept before compilation starts anew, which bounds a task's memory and changes no count.
 MAX_STATES = 300_000
+#: Words whose count is remembered, and the longest of them in characters; both bound memory alone.
+MAX_WORDS, LONGEST_WORD = 300_000, 40
 SPACE = "▁"
 #: An entry of a state: the characters since a place where a token could begin, the last token before it, its count.
 START = (("", "", 0),)
@@ -59,6 +62,9 @@ class TokenTransducer:
         self.prefixes = {piece[:n] for piece in scores for n in range(1, len(piece))}
         self.pairs = {piece[n - 1 : n + 1] for piece in scores for n in range(1, len(piece))}
         self.together: dict[tuple[str, str], bool] = {}
+        spaced = any(b == SPACE != a for a, b in self.pairs)
+        self.words = re.compile("(?s).+" if spaced else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.known: dict[str, int] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -112,11 +118,31 @@ class TokenTransducer:
             tokens += step[1]
         return row, tokens
 
+    def read(self, text: str) -> tuple[dict, int]:
+        """State and token count after ``text``, read from the start.
+
+        No piece spans the end of a word and the space after it, so every word
+        is entered in the starting state and its count needs computing once.
+        """
+        *words, last = self.words.findall(text) or [""]
+        if len(self.known) > MAX_WORDS:
+            self.known.clear()
+        tokens = 0
+        for word in words:
+            n = self.known.get(word)
+            if n is None:
+                n = self.run(self.start, word)[1]
+                if len(word) <= LONGEST_WORD:
+                    self.known[word] = n
+            tokens += n
+        row, n = self.run(self.start, last)
+        return row, tokens + n
+
     def chunk_map(self, text: str) -> ChunkMap:
         at = next((i for i in range(1, len(text)) if text[i - 1 : i + 1] not in self.pairs), None)
         if at is None:
             return ChunkMap(text, 0, None)
-        row, tokens = self.run(self.start, text[at:])
+        row, tokens = self.read(text[at:])
         return ChunkMap(text[:at], tokens, row)
 
     def compose(self, left: ChunkMap, right: ChunkMap) -> ChunkMap:
@@ -138,7 +164,7 @@ class TokenTransducer:
             self._forget()
         marked = SPACE + text.replace(" ", SPACE)
         if len(marked) <= CHUNK:
-            return self.run(self.start, marked)[1]
+            return self.read(marked)[1]
         whole = reduce(self.compose, (self.chunk_map(marked[i : i + CHUNK]) for i in range(0, len(marked), CHUNK)))
         return self.run(self.start, whole.head)[1] + whole.tokens
 
