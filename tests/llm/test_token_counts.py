@@ -1,11 +1,12 @@
 import os
 import random
+from collections import Counter
 
 import pytest
 from corpus import odd_documents
-from pyspark.sql import functions as F
 
-from ticklake.llm.token_counts import TokenTransducer, load_vocabulary, token_count
+from ticklake.llm import token_counts
+from ticklake.llm.token_counts import TokenTransducer, load_vocabulary
 
 sentencepiece = pytest.importorskip("sentencepiece")
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -45,9 +46,12 @@ def test_chunk_maps_compose_in_any_grouping(library, transducer):
         assert total == (len(library.encode(text)) if text else 1)
 
 
-def test_real_documents_and_odd_rows(spark, library):
+def test_real_documents_and_odd_rows(spark, library, monkeypatch):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
-    for table in (docs, odd_documents(spark)):
-        rows = table.select("text", token_count(F.col("text"), MODEL).alias("n")).collect()
-        assert [r.n for r in rows] == [len(library.encode(r.text or "")) for r in rows]
-    assert docs.limit(0).select(token_count(F.col("text"), MODEL)).count() == 0
+    size = lambda text: (len(text.encode()), len(library.encode(text)))
+    for table, long, chunk in ((docs, 1 << 18, 1 << 16), (docs, 500, 100), (odd_documents(spark), 1 << 18, 1 << 16), (odd_documents(spark), 0, 7)):
+        monkeypatch.setattr(token_counts, "LONG", long)
+        monkeypatch.setattr(token_counts, "CHUNK", chunk)
+        expected = Counter((r.doc_id, *size(r.text or "")) for r in table.select("doc_id", "text").collect())
+        assert Counter(map(tuple, token_counts.count_tokens(table, MODEL).collect())) == expected
+    assert token_counts.count_tokens(docs.limit(0), MODEL).count() == 0

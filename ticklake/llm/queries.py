@@ -81,11 +81,7 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Number of tokens of every document, and whether it exceeds a context of 4,096."""
-    text = F.coalesce("text", F.lit(""))
-    counted = table(spark, root, "documents").select(
-        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), token_counts.token_count(F.col("text")).alias("n_tokens")
-    )
-    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+    return token_counts.count_tokens(table(spark, root, "documents")).withColumn("over_limit", F.col("n_tokens") > 4096)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-#: Characters whose map is built at a time; a text's chunk maps are then composed.
-CHUNK = 1 << 16
+#: Texts of more bytes are dealt over the cluster in chunks of so many characters.
+LONG, CHUNK = 1 << 16, 1 << 14
 #: Compiled states kept before compilation starts anew, which bounds a task's memory and changes no count.
 MAX_STATES = 300_000
 #: Words whose count is remembered, and the longest of them in characters; both bound memory alone.
@@ -152,38 +153,107 @@ class TokenTransducer:
             left = joined if joined.exit is not None or right.exit is None else ChunkMap(joined.head, 0, None)
             if left.exit is None:
                 return ChunkMap(left.head, right.tokens, right.exit)
-            return ChunkMap(left.head, left.tokens + right.tokens, right.exit or left.exit)
+            return ChunkMap(left.head, left.tokens + right.tokens, left.exit if right.exit is None else right.exit)
         row, tokens = self.run(left.exit, right.head)
-        return ChunkMap(left.head, left.tokens + tokens + right.tokens, right.exit or row)
+        return ChunkMap(left.head, left.tokens + tokens + right.tokens, row if right.exit is None else right.exit)
 
-    def count(self, text: str | None) -> int:
-        """Number of tokens of a whole text; 0 for null and empty ones."""
-        if not text:
-            return 0
+    def export(self, chunk: ChunkMap) -> dict:
+        """A chunk map that the transducer of another task can read."""
+        return {"head": chunk.head, "tokens": chunk.tokens, "exit": None if chunk.exit is None else self.states[id(chunk.exit)]}
+
+    def load(self, head: str, tokens: int, exit: list[dict] | None) -> ChunkMap:
+        """The inverse of ``export``, as read from a row."""
+        return ChunkMap(head, tokens, None if exit is None else self._row(tuple((e["since"], e["before"], e["n"]) for e in exit)))
+
+    def trim(self) -> None:
+        """Starts compilation anew if it has grown too large; chunk maps held by then are void."""
         if len(self.rows) > MAX_STATES:
             self._forget()
-        marked = SPACE + text.replace(" ", SPACE)
-        if len(marked) <= CHUNK:
-            return self.read(marked)[1]
-        whole = reduce(self.compose, (self.chunk_map(marked[i : i + CHUNK]) for i in range(0, len(marked), CHUNK)))
-        return self.run(self.start, whole.head)[1] + whole.tokens
+
+    def count(self, text: str | None) -> int:
+        """Number of tokens of a whole text; 0 for null and empty ones."""
+        self.trim()
+        return self.read(SPACE + text.replace(" ", SPACE))[1] if text else 0
 
 
-def token_count(text: Column, model_path: str | None = None) -> Column:
-    """Number of tokens (long) that the BPE model in ``model_path`` gives a text, without any special token.
+#: What a chunk map is between tasks.
+_MAP = "struct<head: string, tokens: long, exit: array<struct<since: string, before: string, n: long>>>"
+_MAP_TYPE = pa.struct(
+    [("head", pa.string()), ("tokens", pa.int64()), ("exit", pa.list_(pa.struct([("since", pa.string()), ("before", pa.string()), ("n", pa.int64())])))]
+)
+#: The transducer last used by a Python worker, which later tasks with the same vocabulary go on with.
+_compiled: dict[str, TokenTransducer] = {}
 
-    The path defaults to ``piece_bpe_32k.model`` in the folder that
-    ``TOKENIZER_DIR`` names and is read on the driver alone.  Strings of
-    special tokens inside texts are ordinary text.
+
+class Vocabulary:
+    """A vocabulary that the driver reads once and tasks compile when they first need it."""
+
+    def __init__(self, model_path: str | None = None):
+        scores = load_vocabulary(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+        self.shared = SparkSession.active().sparkContext.broadcast(scores)
+        self.key = hashlib.sha256(repr(sorted(scores.items())).encode()).hexdigest()
+
+    def transducer(self) -> TokenTransducer:
+        if self.key not in _compiled:
+            _compiled.clear()
+            _compiled[self.key] = TokenTransducer(self.shared.value)
+        return _compiled[self.key]
+
+
+def token_count(text: Column, vocabulary: Vocabulary) -> Column:
+    """Number of tokens (long) of a text, without any special token; 0 for null and empty texts.
+
+    Strings of special tokens inside texts are ordinary text.  One task reads
+    the whole text; ``count_tokens`` splits long ones.
     """
-    vocabulary = load_vocabulary(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    shared = SparkSession.active().sparkContext.broadcast(vocabulary)
-    compiled: list[TokenTransducer] = []
 
     @arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        if not compiled:
-            compiled.append(TokenTransducer(shared.value))
-        return pa.array([compiled[0].count(t) for t in texts.to_pylist()], pa.int64())
+        transducer = vocabulary.transducer()
+        return pa.array([transducer.count(t) for t in texts.to_pylist()], pa.int64())
 
     return F.coalesce(count(text), F.lit(0))
+
+
+def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``n_bytes`` of the text in UTF-8 and ``n_tokens`` of the BPE model.
+
+    The path defaults to ``piece_bpe_32k.model`` in the folder that
+    ``TOKENIZER_DIR`` names and is read on the driver alone.  Tasks anywhere
+    turn the chunks of a long text into maps of a few bytes, and an aggregation
+    composes these in order.  Null texts count as empty, repeated rows keep
+    their number, and an empty table gives no rows.
+    """
+    vocabulary = Vocabulary(model_path)
+
+    @arrow_udf(_MAP)
+    def chunk_map(chunks: pa.Array) -> pa.Array:
+        transducer, maps = vocabulary.transducer(), []
+        for chunk in chunks.to_pylist():
+            transducer.trim()
+            maps.append(transducer.export(transducer.chunk_map(chunk)))
+        return pa.array(maps, _MAP_TYPE)
+
+    @arrow_udf("long")
+    def composed(texts: pa.Array) -> pa.Array:
+        transducer, counts = vocabulary.transducer(), []
+        for maps in texts.to_pylist():
+            transducer.trim()
+            whole = reduce(transducer.compose, (transducer.load(**m) for m in maps))
+            counts.append(transducer.read(whole.head)[1] + whole.tokens)
+        return pa.array(counts, pa.int64())
+
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    short = docs.where(n_bytes <= LONG).select("doc_id", n_bytes.alias("n_bytes"), token_count(F.col("text"), vocabulary).alias("n_tokens"))
+    marked = F.concat(F.lit(SPACE), F.replace("text", F.lit(" "), F.lit(SPACE)))
+    chunks = F.regexp_extract_all(marked, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    text = ["doc_id", "text_key", "n_bytes"]
+    maps = (
+        docs.where(n_bytes > LONG)
+        .select("doc_id", F.xxhash64("text").alias("text_key"), n_bytes.alias("n_bytes"), F.posexplode(chunks).alias("at", "chunk"))
+        .repartition(*text, "at")
+        .select(*text, "at", chunk_map("chunk").alias("map"))
+    )
+    whole = maps.groupBy(*text).agg(F.array_sort(F.collect_set(F.struct("at", "map"))).alias("maps"), F.count_if(F.col("at") == 0).alias("copies"))
+    counted = whole.select("doc_id", "n_bytes", composed(F.col("maps.map")).alias("n_tokens"), "copies")
+    return short.union(counted.select("doc_id", "n_bytes", "n_tokens", F.explode(F.sequence(F.lit(1), "copies"))).drop("col"))
