@@ -25,6 +25,7 @@ from ticklake.functions import clock
 from ticklake.functions import trade_fields as tf
 from ticklake.functions.symbols import SymbolRules
 from ticklake.operators import bars, price_sketches, tickers, trades
+from ticklake.operators.periods import by_period, coarser, row_counts
 from ticklake.plans.catalog import ensure_checkpoint_dir
 from ticklake.schemas import RAW_TRADE_COLUMNS
 from ticklake.sources.store import FILE, TICKERS, TRADES, Store, load_id, new_run
@@ -119,17 +120,19 @@ def refresh_bars(store: Store, run: str, levels: list[str] | None = None) -> Non
     """Adds partial bar state of the loads of a run, from their stored trades alone.
 
     The first level is aggregated from the trades; each further level from the
-    stored state of the level below.  Partition filters keep all other loads
-    unread.
+    stored state of the level below, a few days or months in a task.  Partition
+    filters keep all other loads unread.
     """
-    child = None
+    child, stored = None, store.read_trades(run)
     for name in bars.LEVEL_NAMES if levels is None else levels:
         level = bars.level(name)
         if child is None:
-            state = bars.state_from_trades(trades.eligible(store.read_trades(run)), level, ("load",))
+            days = row_counts(stored, "trade_date")
+            state = by_period(stored, "trade_date", lambda rows: bars.state_from_trades(trades.eligible(rows), level, ("load",)), days)
         else:
-            state = bars.rollup(store.read_state(child.name, run).select("load", *bars.BAR_STATE_COLUMNS), child, level, ("load",))
-        store.write_state(name, state)
+            known = coarser(days, child.partition) if child.partition else None
+            state = by_period(store.read_state(child.name, run), child.partition, lambda rows: bars.rollup(rows, child, level, ("load",)), known)
+        store.write_state(name, state, dealt=True)
         child = level
 
 

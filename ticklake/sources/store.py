@@ -46,7 +46,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
+from ticklake.functions import clock
 from ticklake.operators import bars
+from ticklake.operators.periods import by_period
 from ticklake.plans.catalog import ensure_checkpoint_dir
 from ticklake.schemas import BAR_STATE_COLUMNS, RAW_TICKER_SCHEMA, RAW_TRADE_SCHEMA, TRADE_SCHEMA
 
@@ -66,6 +68,9 @@ _STATE_TYPES = {
     "liquidity": bars.LIQUIDITY_TYPE,
     "count": "bigint",
 }
+#: Instants that are read from their nanoseconds instead of being stored beside them.
+_DERIVED = {"ts": "ts_ns", "ts_participant": "ts_participant_ns", "ts_trf": "ts_trf_ns"}
+_STORED_TRADE = StructType([f for f in TRADE_SCHEMA.fields if f.name not in _DERIVED])
 _PARTITION_TYPES = {"day": "date", "month": "date", "year": "int"}
 
 
@@ -87,6 +92,11 @@ def _run(load: Column) -> Column:
     return F.substring_index(load, "~", -1)
 
 
+def _of(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Stored rows of the given loads (``run`` and ``load``)."""
+    return rows.join(F.broadcast(loads), ["run", "load"], "left_semi")
+
+
 class Store:
     """A root folder holding the stored tables of one deployment."""
 
@@ -100,11 +110,15 @@ class Store:
         """A folder for one write alone: Spark jobs that write to the same one at a time delete each other's work."""
         return f"{self.root}/{folder}/part={uuid.uuid4().hex}"
 
-    def _append(self, folder: str, rows: DataFrame, partitions: list[str], order: list[str]) -> None:
-        """Adds rows in files of Spark's advisory size, sorted within; a large partition is split over tasks."""
+    def _append(self, folder: str, rows: DataFrame, partitions: list[str], order: list[str], dealt: bool = False) -> None:
+        """Adds rows in files of Spark's advisory size, sorted within; a large partition is split over tasks.
+
+        Rows that are ``dealt`` lie together by partition already and are written from where they are.
+        """
+        placed = rows if dealt else rows.hint("rebalance", *partitions)
         partitions = ["run", *partitions]
-        dealt = rows.withColumn("run", _run(F.col("load"))).hint("rebalance", *partitions).sortWithinPartitions(*partitions, *order)
-        dealt.write.partitionBy(*partitions).parquet(self._new_part(folder))
+        ordered = placed.withColumn("run", _run(F.col("load"))).sortWithinPartitions(*partitions, *order)
+        ordered.write.partitionBy(*partitions).option("compression", "zstd").parquet(self._new_part(folder))
 
     def _scan(self, folder: str, schema: StructType | str) -> DataFrame:
         """All rows of a folder, those of dead and unfinished loads included; none before its first load."""
@@ -116,9 +130,12 @@ class Store:
             return self.spark.createDataFrame([], schema)
 
     def _rows(self, folder: str, schema: StructType, relation: str, run: str | None = None) -> DataFrame:
-        """Rows of the live loads, or those of one run, finished or not; other runs stay unread."""
+        """Rows of the live loads, or those of one run, finished or not; other runs stay unread.
+
+        The names of the live loads go to all tasks, so that no row has to move to meet its load's.
+        """
         rows = self._scan(folder, StructType([*schema.fields, _RUN]))
-        chosen = rows.join(self._readable(folder, relation), ["run", "load"], "left_semi") if run is None else rows.where(F.col("run") == run)
+        chosen = _of(rows, self._readable(folder, relation)) if run is None else rows.where(F.col("run") == run)
         return chosen.select(*[f.name for f in schema.fields])
 
     # ------------------------------------------------------------ log
@@ -162,12 +179,15 @@ class Store:
 
     def write_trades(self, trades: DataFrame) -> None:
         """Stores trades that carry a ``load`` column."""
-        columns = [f.name for f in TRADE_SCHEMA.fields]
-        self._append(TRADES, trades.select(*columns, "load"), ["trade_date"], ["ticker", "ts_ns", "seqnum"])
+        self._append_trades(trades)
+
+    def _append_trades(self, trades: DataFrame, dealt: bool = False) -> None:
+        self._append(TRADES, trades.select(*_STORED_TRADE.names, "load"), ["trade_date"], ["ticker", "ts_ns", "seqnum"], dealt)
 
     def read_trades(self, run: str | None = None) -> DataFrame:
         """Live trades, or those of one run, finished or not."""
-        return self._rows(TRADES, StructType([*TRADE_SCHEMA.fields, _LOAD]), TRADES, run)
+        stored = self._rows(TRADES, StructType([*_STORED_TRADE.fields, _LOAD]), TRADES, run)
+        return stored.withColumns({ts: clock.ns_to_timestamp(ns) for ts, ns in _DERIVED.items()}).select(*TRADE_SCHEMA.names, "load")
 
     def write_quarantine(self, rejected: DataFrame) -> None:
         """Stores raw trade rows with their ``file_name``, ``reason`` and ``load``."""
@@ -203,15 +223,15 @@ class Store:
 
     # ------------------------------------------------------------ bar state
 
-    def write_state(self, level: str, state: DataFrame) -> None:
-        """Stores partial bar state that carries a ``load`` column."""
-        self._write_level("state", level, state.select(*BAR_STATE_COLUMNS, "load"))
+    def write_state(self, level: str, state: DataFrame, dealt: bool = False) -> None:
+        """Stores partial bar state that carries a ``load`` column; ``dealt`` if each task holds whole days or months of it."""
+        self._write_level("state", level, state.select(*BAR_STATE_COLUMNS, "load"), dealt)
 
-    def _write_level(self, folder: str, level: str, rows: DataFrame) -> None:
+    def _write_level(self, folder: str, level: str, rows: DataFrame, dealt: bool = False) -> None:
         lv = bars.level(level)
         part = bars.partition_value(lv, "ts")
         dated = rows if part is None else rows.withColumn(lv.partition, part)
-        self._append(f"{folder}/{level}", dated, [] if part is None else [lv.partition], ["ticker", "ts"])
+        self._append(f"{folder}/{level}", dated, [] if part is None else [lv.partition], ["ticker", "ts"], dealt)
 
     def read_state(self, level: str, run: str | None = None) -> DataFrame:
         """Live partial state of a level, or that of one run, finished or not."""
@@ -229,7 +249,8 @@ class Store:
 
     def read_bars(self, level: str) -> DataFrame:
         """Finished bars of a level: partial rows of all live loads merged."""
-        return bars.read_bars(self.read_state(level).select(*BAR_STATE_COLUMNS))
+        daily = "day" if bars.level(level).partition == "day" else None
+        return by_period(self.read_state(level), daily, lambda rows: bars.read_bars(rows.select(*BAR_STATE_COLUMNS)))
 
     def write_sketches(self, level: str, sketches: DataFrame) -> None:
         """Stores price sketches that carry a ``load`` column."""
@@ -247,8 +268,8 @@ class Store:
         """Merges a level's state of all loads since the last compaction into one row per key."""
 
         def write(fresh: DataFrame, load: str) -> None:
-            merged = bars.merge_state(self._all_state(level).join(fresh, ["run", "load"], "left_semi").select(*BAR_STATE_COLUMNS))
-            self.write_state(level, merged.withColumn("load", F.lit(load)))
+            merged = by_period(_of(self._all_state(level), fresh), bars.level(level).partition, lambda rows: bars.merge_state(rows.select(*BAR_STATE_COLUMNS)))
+            self.write_state(level, merged.withColumn("load", F.lit(load)), dealt=True)
 
         self._compact(f"state/{level}", write)
 
@@ -256,8 +277,8 @@ class Store:
         """Writes the trades of all loads since the last compaction again in larger files, every row as it is."""
 
         def write(fresh: DataFrame, load: str) -> None:
-            rows = self._scan(TRADES, StructType([*TRADE_SCHEMA.fields, _LOAD, _RUN])).join(fresh, ["run", "load"], "left_semi")
-            self.write_trades(rows.withColumn("load", F.lit(load)))
+            rows = _of(self._scan(TRADES, StructType([*_STORED_TRADE.fields, _LOAD, _RUN])), fresh)
+            self._append_trades(by_period(rows, "trade_date", lambda some: some.withColumn("load", F.lit(load))), dealt=True)
 
         self._compact(TRADES, write)
 
