@@ -1,8 +1,11 @@
 from pyspark.sql import functions as F
 
+from ticklake.functions.symbols import SymbolRules
 from ticklake.operators import bars
-from ticklake.operators.periods import by_period
+from ticklake.operators.periods import by_period, row_places
+from ticklake.plans import loads
 from ticklake.plans.stored_queries import new_store
+from ticklake.sources.store import Store
 
 
 def _plan(df):
@@ -21,6 +24,27 @@ def test_groups_within_partitions_are_complete_and_need_no_shuffle(spark, tmp_pa
     assert sorted(map(str, found.collect())) == sorted(map(str, count(rows).collect()))
 
 
+def test_rows_that_lie_together_by_day_are_told_from_spread_ones(spark):
+    rows = spark.range(0, 800, 1, 8)
+    day = (F.col("id") / 50).cast("int")
+    counts, together = row_places(rows, day)
+    assert together and counts == {n: 50 for n in range(16)}
+    assert row_places(rows, F.col("id") % 16) == (counts, False)
+
+
+def test_delivered_days_are_stored_from_where_they_lie(spark, monkeypatch):
+    placed = []
+    monkeypatch.setattr(Store, "write_trades", lambda self, trades, dealt=False: placed.append(dealt))
+    raw = spark.range(0, 80, 1, 4).selectExpr(
+        "'X' AS ticker", "'[]' AS conditions", "0S AS correction", "1S AS exchange", "'1' AS id", "0L AS participant_timestamp", "1.0D AS price",
+        "id AS sequence_number", "1704205800000000000 + id DIV 20 * 86400000000000 AS sip_timestamp", "1.0D AS size", "1S AS tape",
+        "CAST(NULL AS SMALLINT) AS trf_id", "0L AS trf_timestamp", "concat('2024-01-0', 2 + id DIV 20, '.csv.gz') AS file_name",
+    )
+    for rows in (raw, raw.repartition(40)):
+        loads.store_rows(new_store(spark, "places"), rows.withColumn("batch", F.col("file_name")), SymbolRules.default(), levels=[])
+    assert placed == [True, False]
+
+
 def test_live_rows_are_read_without_a_shuffle(spark):
     store = new_store(spark, "periods")
     load = "a~a"

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: Rows that one task takes at most.  A partition value with more of them is grouped by a shuffle.
 ROWS_PER_TASK = 2_000_000
+#: Files per partition value, on average, up to which rows are written from where they lie.
+FILES_PER_VALUE = 4
 
 
 def row_counts(rows: DataFrame, column: str) -> Counter:
@@ -18,6 +20,13 @@ def row_counts(rows: DataFrame, column: str) -> Counter:
     return Counter({r[0]: r[1] for r in rows.groupBy(column).count().collect()})
 
 
+def row_places(rows: DataFrame, value: Column) -> tuple[Counter, bool]:
+    """Number of rows per value, and whether few enough tasks hold each value for rows to be stored by it without a shuffle."""
+    here = rows.groupBy(value.alias("value"), F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("n"))
+    found = here.groupBy("value").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("tasks")).collect()
+    return Counter({r.value: r.n for r in found}), sum(r.tasks for r in found) <= FILES_PER_VALUE * len(found)
+
+
 def coarser(days: Counter, period: str) -> Counter:
     """Row counts of days as those of their ``month`` (its first day) or ``year``."""
     found = Counter()

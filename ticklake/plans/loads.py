@@ -16,6 +16,7 @@ One job, for a bounded number of files at a time:
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from ticklake.functions import clock
 from ticklake.functions import trade_fields as tf
 from ticklake.functions.symbols import SymbolRules
 from ticklake.operators import bars, price_sketches, tickers, trades
-from ticklake.operators.periods import by_period, coarser, row_counts
+from ticklake.operators.periods import by_period, coarser, row_counts, row_places
 from ticklake.plans.catalog import ensure_checkpoint_dir
 from ticklake.schemas import RAW_TRADE_COLUMNS
 from ticklake.sources.store import FILE, TICKERS, TRADES, Store, load_id, new_run
@@ -105,29 +106,33 @@ def store_rows(store: Store, raw: DataFrame, rules: SymbolRules, levels: list[st
     """Stores raw trade rows that carry a ``batch`` column, as one new load per batch that isn't logged yet; returns their run.
 
     The raw rows are read once for the quarantine and once for the trades, so
-    that none has to be kept on the executors however many there are.
+    that none has to be kept on the executors however many there are.  Delivered
+    files hold a day each, so rows mostly lie together by trade date already;
+    only where they don't are they moved before they are stored.
     """
     run = new_run()
+    days, together = row_places(raw, clock.market_date_of_ns("sip_timestamp"))
     rows = raw.withColumns({"load": load_id(F.col("batch"), run), "reason": tf.invalid_reason()})
     store.write_quarantine(rows.where(F.col("reason").isNotNull()))
     valid = rows.where(F.col("reason").isNull())
-    store.write_trades(trades.drop_test_symbols(trades.normalize(valid, ("load",)), rules))
-    refresh_bars(store, run, bars.LEVEL_NAMES if levels is None else levels)
+    store.write_trades(trades.drop_test_symbols(trades.normalize(valid, ("load",)), rules), dealt=together)
+    refresh_bars(store, run, levels, days)
     return run
 
 
-def refresh_bars(store: Store, run: str, levels: list[str] | None = None) -> None:
+def refresh_bars(store: Store, run: str, levels: list[str] | None = None, days: Counter | None = None) -> None:
     """Adds partial bar state of the loads of a run, from their stored trades alone.
 
     The first level is aggregated from the trades; each further level from the
     stored state of the level below, a few days or months in a task.  Partition
-    filters keep all other loads unread.
+    filters keep all other loads unread.  ``days`` has at least the number of
+    trades of each trade date, if known.
     """
     child, stored = None, store.read_trades(run)
     for name in bars.LEVEL_NAMES if levels is None else levels:
         level = bars.level(name)
         if child is None:
-            days = row_counts(stored, "trade_date")
+            days = row_counts(stored, "trade_date") if days is None else days
             state = by_period(stored, "trade_date", lambda rows: bars.state_from_trades(trades.eligible(rows), level, ("load",)), days)
         else:
             known = coarser(days, child.partition) if child.partition else None

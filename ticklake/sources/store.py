@@ -177,11 +177,8 @@ class Store:
 
     # ------------------------------------------------------------ trades
 
-    def write_trades(self, trades: DataFrame) -> None:
-        """Stores trades that carry a ``load`` column."""
-        self._append_trades(trades)
-
-    def _append_trades(self, trades: DataFrame, dealt: bool = False) -> None:
+    def write_trades(self, trades: DataFrame, dealt: bool = False) -> None:
+        """Stores trades that carry a ``load`` column; ``dealt`` if few tasks hold each trade date's."""
         self._append(TRADES, trades.select(*_STORED_TRADE.names, "load"), ["trade_date"], ["ticker", "ts_ns", "seqnum"], dealt)
 
     def read_trades(self, run: str | None = None) -> DataFrame:
@@ -278,7 +275,7 @@ class Store:
 
         def write(fresh: DataFrame, load: str) -> None:
             rows = _of(self._scan(TRADES, StructType([*_STORED_TRADE.fields, _LOAD, _RUN])), fresh)
-            self._append_trades(by_period(rows, "trade_date", lambda some: some.withColumn("load", F.lit(load))), dealt=True)
+            self.write_trades(by_period(rows, "trade_date", lambda some: some.withColumn("load", F.lit(load))), dealt=True)
 
         self._compact(TRADES, write)
 
