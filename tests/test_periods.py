@@ -1,4 +1,5 @@
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from ticklake.functions.symbols import SymbolRules
 from ticklake.operators import bars
@@ -45,6 +46,14 @@ def test_delivered_days_are_stored_from_where_they_lie(spark, monkeypatch):
     assert placed == [True, False]
 
 
+def test_counted_contents_are_stored_where_they_were_counted(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(DataFrame, "hint", lambda self, name, *columns: stored.append(name) or self)
+    store = new_store(spark, "contents")
+    store.write_contents(spark.sql("SELECT 'a' AS file_name, X'00' AS digest, 2L AS rows, 'a~a' AS load"))
+    assert stored == [] and spark.read.parquet(f"{store.root}/contents").select("file_name", "rows").collect() == [("a", 2)]
+
+
 def test_live_rows_are_read_without_a_shuffle(spark):
     store = new_store(spark, "periods")
     load = "a~a"

@@ -196,8 +196,8 @@ class Store:
         return self._rows("quarantine", StructType([*RAW_TRADE_SCHEMA.fields, *named, _LOAD]), TRADES, run)
 
     def write_contents(self, digests: DataFrame) -> None:
-        """Stores which raw rows a file held: ``file_name``, ``digest``, ``rows`` and ``load``."""
-        self._append("contents", digests.select("file_name", "digest", "rows", "load"), [], ["file_name"])
+        """Stores which raw rows a file held: ``file_name``, ``digest``, ``rows`` and ``load``, from where they were counted."""
+        self._append("contents", digests.select("file_name", "digest", "rows", "load"), [], ["file_name"], dealt=True)
 
     def read_contents(self) -> DataFrame:
         """Digests of the raw rows of live loads, as far as they were stored."""
