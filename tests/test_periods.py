@@ -4,8 +4,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 from ticklake.functions.symbols import SymbolRules
 from ticklake.operators import bars
 from ticklake.operators.periods import by_period, row_places
-from ticklake.plans import loads
-from ticklake.plans.stored_queries import new_store
+from ticklake.plans import catalog, loads
+from ticklake.plans.stored_queries import merge_late_trades, new_store
 from ticklake.sources.store import Store
 
 
@@ -33,14 +33,29 @@ def test_rows_that_lie_together_by_day_are_told_from_spread_ones(spark):
     assert row_places(rows, F.col("id") % 16) == (counts, False)
 
 
-def test_delivered_days_are_stored_from_where_they_lie(spark, monkeypatch):
-    placed = []
-    monkeypatch.setattr(Store, "write_trades", lambda self, trades, dealt=False: placed.append(dealt))
-    raw = spark.range(0, 80, 1, 4).selectExpr(
+def _raw_trades(spark):
+    """Made-up trades: twenty on each of four days, each day's in its own file."""
+    return spark.range(0, 80, 1, 4).selectExpr(
         "'X' AS ticker", "'[]' AS conditions", "0S AS correction", "1S AS exchange", "'1' AS id", "0L AS participant_timestamp", "1.0D AS price",
         "id AS sequence_number", "1704205800000000000 + id DIV 20 * 86400000000000 AS sip_timestamp", "1.0D AS size", "1S AS tape",
         "CAST(NULL AS SMALLINT) AS trf_id", "0L AS trf_timestamp", "concat('2024-01-0', 2 + id DIV 20, '.csv.gz') AS file_name",
     )
+
+
+def test_late_trades_are_merged_without_moving_the_others(spark, monkeypatch):
+    late = F.when(F.col("sequence_number") == 0, "2024-01-03.csv.gz").otherwise(F.col("file_name"))
+    monkeypatch.setattr(catalog, "trade_prints", lambda *_: _raw_trades(spark).withColumn("file_name", late))
+    monkeypatch.setattr(catalog, "symbol_rules", lambda *_: SymbolRules.default())
+    placed, write = [], Store.write_state
+    monkeypatch.setattr(Store, "write_state", lambda self, level, state, dealt=False: placed.append(dealt) or write(self, level, state, dealt))
+    bars_found = merge_late_trades(spark, "").collect()
+    assert placed == [True, True] and sorted(r["count"] for r in bars_found) == [20, 20, 20, 20]
+
+
+def test_delivered_days_are_stored_from_where_they_lie(spark, monkeypatch):
+    placed = []
+    monkeypatch.setattr(Store, "write_trades", lambda self, trades, dealt=False: placed.append(dealt))
+    raw = _raw_trades(spark)
     for rows in (raw, raw.repartition(40)):
         loads.store_rows(new_store(spark, "places"), rows.withColumn("batch", F.col("file_name")), SymbolRules.default(), levels=[])
     assert placed == [True, False]

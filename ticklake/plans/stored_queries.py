@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ticklake.codes import MARKET_TZ
 from ticklake.functions import clock
-from ticklake.operators import bars, trades
+from ticklake.operators import bars
 from ticklake.plans import catalog, loads
 from ticklake.plans.bar_queries import BARS_1D_SQL, BARS_1M_SQL
 from ticklake.plans.sql_common import BUCKET_SQL, ELIGIBLE_PREFIX, NONTEST_PREFIX, bars_sql
@@ -143,14 +143,11 @@ REFRESH_BARS_INCREMENTAL_SQL = BARS_1D_SQL
 
 def merge_late_trades(spark: SparkSession, root: str) -> DataFrame:
     """Minute bars after folding late-delivered trades into state built from on-time trades."""
-    raw = catalog.trade_prints(spark, root)
-    eligible = trades.eligible_trades(raw, catalog.symbol_rules(spark, root), ("file_name",))
-    on_time = F.coalesce(clock.file_day("file_name") == F.col("trade_date"), F.lit(False))
-    minute, store = bars.level("1m"), new_store(spark, "late")
+    raw, rules, store = catalog.trade_prints(spark, root), catalog.symbol_rules(spark, root), new_store(spark, "late")
+    on_time = F.coalesce(clock.file_day("file_name") == clock.market_date_of_ns("sip_timestamp"), F.lit(False))
     for name, some in (("on_time", on_time), ("late", ~on_time)):
-        load = f"{name}~{name}"
-        store.write_state("1m", bars.state_from_trades(eligible.where(some).withColumn("load", F.lit(load)), minute, ("load",)))
-        store.commit(spark.createDataFrame([(TRADES, name, None, FILE, load)], "relation string, batch string, day date, origin string, load string"))
+        run = loads.store_rows(store, raw.where(some).withColumn("batch", F.lit(name)), rules, ["1m"])
+        store.commit(spark.createDataFrame([(TRADES, name, None, FILE, f"{name}~{run}")], "relation string, batch string, day date, origin string, load string"))
     return store.read_bars("1m")
 
 
