@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from ticklake.functions.symbols import SymbolRules
-from ticklake.operators import bars
+from ticklake.operators import bars, periods
 from ticklake.operators.periods import by_period, row_places
 from ticklake.plans import catalog, loads
 from ticklake.plans.stored_queries import merge_late_trades, new_store
@@ -33,6 +33,13 @@ def test_rows_that_lie_together_by_day_are_told_from_spread_ones(spark):
     assert row_places(rows, F.col("id") % 16) == (counts, False)
 
 
+def test_many_spread_rows_are_stored_from_where_they_lie(spark, monkeypatch):
+    monkeypatch.setattr(periods, "ROWS_PER_FILE", 6)
+    rows = spark.range(0, 800, 1, 8)
+    assert row_places(rows, F.col("id") % 16) == ({n: 50 for n in range(16)}, True)
+    assert not row_places(rows, F.col("id") % 20)[1]
+
+
 def _raw_trades(spark):
     """Made-up trades: twenty on each of four days, each day's in its own file."""
     return spark.range(0, 80, 1, 4).selectExpr(

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 2_000_000
 #: Files per partition value, on average, up to which rows are written from where they lie.
 FILES_PER_VALUE = 4
+#: Rows per file, on average, from which they are written from where they lie however many files that makes.
+ROWS_PER_FILE = 4_000
 
 
 def row_counts(rows: DataFrame, column: str) -> Counter:
@@ -21,10 +23,15 @@ def row_counts(rows: DataFrame, column: str) -> Counter:
 
 
 def row_places(rows: DataFrame, value: Column) -> tuple[Counter, bool]:
-    """Number of rows per value, and whether few enough tasks hold each value for rows to be stored by it without a shuffle."""
+    """Number of rows per value, and whether to store rows by it without a shuffle.
+
+    That is so if few tasks hold each value, or each task many rows of its
+    values: then files are large enough, however much there is to store.
+    """
     here = rows.groupBy(value.alias("value"), F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("n"))
     found = here.groupBy("value").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("tasks")).collect()
-    return Counter({r.value: r.n for r in found}), sum(r.tasks for r in found) <= FILES_PER_VALUE * len(found)
+    counts, files = Counter({r.value: r.n for r in found}), sum(r.tasks for r in found)
+    return counts, files <= max(FILES_PER_VALUE * len(found), counts.total() // ROWS_PER_FILE)
 
 
 def coarser(days: Counter, period: str) -> Counter:
