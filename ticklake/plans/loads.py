@@ -46,7 +46,7 @@ class LoadReport:
 
 def _files(store: Store, names: DataFrame, relation: str, replace: bool) -> list[str]:
     """The delivered files in column ``file_name`` to load, in name order; names that don't start with a date are none."""
-    days = names.select("file_name", clock.file_day("file_name").alias("day")).where(F.col("day").isNotNull()).distinct()
+    days = names.select("file_name").distinct().withColumn("day", clock.file_day("file_name")).where(F.col("day").isNotNull())
     pending = days if replace else days.join(store.loaded_days(relation), "day", "left_anti")
     return [r.file_name for r in pending.orderBy("file_name").collect()]
 
