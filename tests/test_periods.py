@@ -84,3 +84,16 @@ def test_live_rows_are_read_without_a_shuffle(spark):
     store.commit(spark.createDataFrame([("trades", "a", None, "file", load)], "relation string, batch string, day date, origin string, load string"))
     assert "SortMergeJoin" not in _plan(store.read_state("1m"))
     assert [(r.ticker, r["count"]) for r in store.read_bars("1m").collect()] == [("X", 9)]
+
+
+def test_a_task_groups_bars_by_sorting_and_holds_its_rows_once(spark):
+    """Made-up trades of one nanosecond: open and close are decided by sequence number, one without it decides nothing."""
+    trades = spark.sql(
+        "SELECT 'a~a' AS load, 'X' AS ticker, 1704205800000000000 AS ts_ns, IF(id = 3, NULL, (id + 4) % 9) AS seqnum, CAST(id AS DOUBLE) AS price, 1L AS size FROM range(9)"
+    )
+    state = bars.state_from_trades(trades.coalesce(1), bars.level("1s"), ("load",))
+    day = bars.rollup(state, bars.level("1s"), bars.level("1d"), ("load",))
+    assert "SortAggregate" in _plan(day) and "HashAggregate" not in _plan(day)
+    [row] = day.collect()
+    assert (row.open, row.close, row["count"]) == (5.0, 4.0, 9)
+    assert [r[0] for r in day.select(bars.position_number("close_key")).collect()] == [1704205800000000000 * 10**19 + 8]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +66,14 @@ def by_period(rows: DataFrame, column: str | None, work: Callable[[DataFrame], D
         some = rows.where(_among(column, values))
         # A union of parts that are known to be single partitions would put them all in one task, hence the second coalesce.
         done.append(work(some) if n > ROWS_PER_TASK else work(some.coalesce(1)).coalesce(2))
-    return reduce(DataFrame.unionByName, done) if done else work(rows)
+    return _union(done) if done else work(rows)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    """All parts together, joined in pairs: adding one after the other analyses the first ones again each time."""
+    while len(parts) > 1:
+        parts = [a.unionByName(b[0]) if b else a for a, *b in (parts[i : i + 2] for i in range(0, len(parts), 2))]
+    return parts[0]
 
 
 def _among(column: str, values: list) -> Column:

@@ -114,7 +114,7 @@ def compact_bar_state(spark: SparkSession, root: str) -> DataFrame:
     """Minute state rewritten to one row per ticker and minute in a new folder that readers switch to."""
     store = load_all(spark, root, "compact", levels=["1m"])
     store.compact_state("1m")
-    state = store.read_state("1m")
+    state = store.read_state("1m").withColumns({key: bars.position_number(key) for key in ("open_key", "close_key")})
     return state.select("ticker", "ts", "open", "open_key", "high", "low", "close", "close_key", "volume", "count")
 
 

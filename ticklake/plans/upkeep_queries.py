@@ -32,7 +32,7 @@ def compact_all_levels(spark: SparkSession, root: str) -> DataFrame:
     state = levels[0]
     for level in levels[1:]:
         state = state.unionByName(level)
-    return state.withColumn("liquidity", F.col("liquidity").cast("double"))
+    return state.withColumns({"liquidity": F.col("liquidity").cast("double"), **{key: bars.position_number(key) for key in ("open_key", "close_key")}})
 
 
 _KEY = "CAST(sip_timestamp AS HUGEINT) * 10000000000000000000 + sequence_number"

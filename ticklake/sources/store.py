@@ -59,11 +59,11 @@ _LOAD, _RUN = StructField("load", StringType()), StructField("run", StringType()
 _STATE_TYPES = {
     "ticker": "string",
     "open": "double",
-    "open_key": bars.KEY_TYPE,
+    "open_key": bars.POSITION_TYPE,
     "high": "double",
     "low": "double",
     "close": "double",
-    "close_key": bars.KEY_TYPE,
+    "close_key": bars.POSITION_TYPE,
     "volume": "bigint",
     "liquidity": bars.LIQUIDITY_TYPE,
     "count": "bigint",
